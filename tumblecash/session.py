@@ -66,3 +66,39 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Steps that run Python on executors (grouped pandas functions) import the
+    package there.  It is zipped once per application into the shared
+    checkpoint folder and added with ``addPyFile``, the same route as
+    ``--py-files``.
+    """
+    import hashlib
+    import io
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped:
+        return
+    root = Path(__file__).resolve().parent
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for f in sorted(root.rglob("*")):
+            if f.is_file() and "__pycache__" not in f.parts:
+                zf.write(f, f.relative_to(root.parent).as_posix())
+    data = buf.getvalue()
+    folder = os.path.join(checkpoint_root(spark), "pyfiles", sc.applicationId)
+    os.makedirs(folder, exist_ok=True)
+    path = os.path.join(folder, f"tumblecash-{hashlib.sha256(data).hexdigest()[:16]}.zip")
+    if not os.path.exists(path):
+        with open(path, "wb") as fh:
+            fh.write(data)
+    sc.addPyFile(path)
+    _shipped.add(sc.applicationId)

@@ -59,29 +59,10 @@ def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def _is_absent(v: Column) -> Column:
-    return v.isNull() | (_kind(v) == F.lit("VOID"))
-
-
-def _is_number(v: Column) -> Column:
-    k = _kind(v)
-    return k.isin(*_NUMBER_KINDS) | k.startswith("DECIMAL")
-
-
-def _is_text(v: Column) -> Column:
-    return _kind(v) == F.lit("STRING")
-
-
 def _as_text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
-def _as_double(v: Column) -> Column:
-    # Quoted and unquoted numbers alike go through their decimal text, which
-    # Spark's string-to-double cast rounds correctly ("NaN" included).
-    return _as_text(v).try_cast("double")
-
-
 def decode_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``outcome`` and the four typed withdrawal fields to ``df``.
 
@@ -89,6 +70,9 @@ def decode_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
     reason that applies, in the order: empty, malformed, not_object,
     unknown_key, wrong_type, overflow.  Typed fields are set only on
     accepted rows.  Existing columns named like the fields are replaced.
+
+    The work is staged in three projections so that each parse, each token
+    type and each numeric conversion is computed once per message.
     """
     raw = F.col(value_col)
     text = raw.cast("string")
@@ -98,36 +82,65 @@ def decode_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
             "_msg": F.from_json(text, _VARIANT_SCHEMA, _PARSE_OPTIONS),
         }
     )
-    t = F.col("_msg_text")
     m = F.col("_msg")
-    name, acct, amount, loc = (m[f] for f in WITHDRAWAL_FIELDS)
-    acct_d = _as_double(acct)
-    amount_d = _as_double(amount)
+    fields = dict(zip(WITHDRAWAL_FIELDS, ("_n", "_a", "_m", "_l")))
+    per_field = {}
+    for field, tag in fields.items():
+        v = m[field]
+        per_field[f"{tag}_kind"] = F.when(v.isNotNull(), _kind(v))
+        per_field[f"{tag}_text"] = _as_text(v)
+    staged = staged.withColumns(
+        {
+            **per_field,
+            "_bad_key": F.exists(F.json_object_keys(F.col("_msg_text")), lambda k: ~k.isin(*WITHDRAWAL_FIELDS)),
+        }
+    )
+
+    def kind(tag: str) -> Column:
+        return F.col(f"{tag}_kind")
+
+    def absent(tag: str) -> Column:
+        return kind(tag).isNull() | (kind(tag) == F.lit("VOID"))
+
+    def number(tag: str) -> Column:
+        return kind(tag).isin(*_NUMBER_KINDS) | kind(tag).startswith("DECIMAL")
 
-    def text_ok(v: Column) -> Column:
-        return _is_absent(v) | _is_text(v) | _is_number(v)
+    def text_kind(tag: str) -> Column:
+        return kind(tag) == F.lit("STRING")
 
-    def number_ok(v: Column, d: Column) -> Column:
-        return _is_absent(v) | ((_is_number(v) | _is_text(v)) & d.isNotNull())
+    # Quoted and unquoted numbers alike go through their decimal text, which
+    # Spark's string-to-double cast rounds correctly ("NaN" included).
+    staged = staged.withColumns(
+        {"_a_num": F.col("_a_text").try_cast("double"), "_m_num": F.col("_m_text").try_cast("double")}
+    )
+    acct_d = F.col("_a_num")
+    amount_d = F.col("_m_num")
+
+    def text_ok(tag: str) -> Column:
+        return absent(tag) | text_kind(tag) | number(tag)
+
+    def number_ok(tag: str, d: Column) -> Column:
+        return absent(tag) | ((number(tag) | text_kind(tag)) & d.isNotNull())
 
     wrong_type = ~(
-        text_ok(name)
-        & text_ok(loc)
-        & number_ok(acct, acct_d)
-        & number_ok(amount, amount_d)
-        & ~F.coalesce(acct.isNotNull() & F.isnan(acct_d), F.lit(False))
+        text_ok("_n")
+        & text_ok("_l")
+        & number_ok("_a", acct_d)
+        & number_ok("_m", amount_d)
+        & ~F.coalesce(~absent("_a") & F.isnan(acct_d), F.lit(False))
     )
-    overflow = ~_is_absent(acct) & ~((acct_d > F.lit(_INT_LOW)) & (acct_d < F.lit(_INT_HIGH)))
-    unknown_key = F.exists(F.json_object_keys(t), lambda k: ~k.isin(*WITHDRAWAL_FIELDS))
+    overflow = ~absent("_a") & ~((acct_d > F.lit(_INT_LOW)) & (acct_d < F.lit(_INT_HIGH)))
+    t = F.col("_msg_text")
     whole = F.try_parse_json(t)
+    corrupt = m[_CORRUPT].isNotNull()
 
     outcome = (
         F.when(raw.isNull() | (F.octet_length(raw) == 0), F.lit("empty"))
         .when(~F.is_valid_utf8(t) | m.isNull(), F.lit("malformed"))
-        .when(m[_CORRUPT].isNotNull() & whole.isNull(), F.lit("malformed"))
-        .when(m[_CORRUPT].isNotNull() & (_kind(whole) == F.lit("VOID")), F.lit(SKIPPED_NULL))
-        .when(m[_CORRUPT].isNotNull(), F.lit("not_object"))
-        .when(unknown_key, F.lit("unknown_key"))
+        .when(corrupt & whole.isNull(), F.lit("malformed"))
+        .when(corrupt & (_kind(whole) == F.lit("VOID")), F.lit(SKIPPED_NULL))
+        .when(corrupt, F.lit("not_object"))
+        .when(F.col("_bad_key"), F.lit("unknown_key"))
         .when(wrong_type, F.lit("wrong_type"))
         .when(overflow, F.lit("overflow"))
         .otherwise(F.lit(ACCEPTED))
@@ -136,16 +149,12 @@ def decode_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
     ok = F.col("outcome") == F.lit(ACCEPTED)
     return staged.withColumns(
         {
-            "name": F.when(ok, _as_text(name)),
-            "accountNumber": F.when(
-                ok, F.when(_is_absent(acct), F.lit(0)).otherwise(acct_d.cast("int"))
-            ),
-            "amountToWithDraw": F.when(
-                ok, F.when(_is_absent(amount), F.lit(0.0)).otherwise(amount_d)
-            ),
-            "atmLocation": F.when(ok, _as_text(loc)),
+            "name": F.when(ok, F.col("_n_text")),
+            "accountNumber": F.when(ok, F.when(absent("_a"), F.lit(0)).otherwise(acct_d.cast("int"))),
+            "amountToWithDraw": F.when(ok, F.when(absent("_m"), F.lit(0.0)).otherwise(amount_d)),
+            "atmLocation": F.when(ok, F.col("_l_text")),
         }
-    ).drop("_msg_text", "_msg")
+    ).drop(*[c for c in staged.columns if c.startswith("_") and c not in df.columns])
 
 
 def withdrawal_json(

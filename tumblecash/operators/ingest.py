@@ -18,6 +18,24 @@ from tumblecash.schema import ACCEPTED, DECODED_COLUMNS, OUTCOMES, QUARANTINE_CO
 RECORD_ID = ["topic", "partition", "offset"]
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Spread a source with fewer splits than task slots over all of them.
+
+    Decoding is CPU-bound and runs before the shuffle that removes copies.
+    A large source already has many splits and is left alone, so decoding
+    stays map-side and only narrow decoded rows are shuffled.  A source with
+    fewer splits than the cluster's default parallelism (one big row group,
+    say) is first hash-partitioned by record identity; the later
+    deduplication on that identity then needs no second shuffle.
+    """
+    if records.isStreaming:
+        return records
+    slots = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= slots:
+        return records
+    return records.repartition(slots, *RECORD_ID)
+
+
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset)."""
     return records.dropDuplicates(RECORD_ID)
@@ -29,7 +47,7 @@ def classify(records: DataFrame) -> DataFrame:
     Columns: the decoded columns, ``outcome``, and ``value`` (the raw bytes,
     kept only for rejected records since only the quarantine needs them).
     """
-    decoded = decode_messages(records).withColumn(
+    decoded = decode_messages(spread(records)).withColumn(
         "value", F.when(F.col("outcome").isin(*REJECTION_REASONS), F.col("value"))
     )
     return distinct_records(decoded.select(*DECODED_COLUMNS, "value", "outcome"))
@@ -77,16 +95,26 @@ def require_valid(decoded: DataFrame) -> DataFrame:
     return decoded.where(keep)
 
 
+def _decoded_distinct(records: DataFrame) -> DataFrame:
+    """Decoded columns and outcome, one row per record identity.
+
+    Filters on the outcome come after the deduplication on purpose: a
+    filter placed right after decoding would be pushed below the shuffle,
+    into the scan, with the decoding expressions inlined, parsing every
+    message twice.  Above the aggregate it cannot move, so each message is
+    parsed exactly once.
+    """
+    return distinct_records(decode_messages(spread(records)).select(*DECODED_COLUMNS, "outcome"))
+
+
 def strict_rows(records: DataFrame) -> DataFrame:
     """Typed withdrawals of all records, failing on the first invalid one."""
-    decoded = require_valid(decode_messages(records))
-    return distinct_records(decoded.select(*DECODED_COLUMNS))
+    return require_valid(_decoded_distinct(records)).select(*DECODED_COLUMNS)
 
 
 def lenient_rows(records: DataFrame) -> DataFrame:
     """Typed withdrawals of the valid records; invalid ones are left out."""
-    decoded = decode_messages(records).where(F.col("outcome") == F.lit(ACCEPTED))
-    return distinct_records(decoded.select(*DECODED_COLUMNS))
+    return _decoded_distinct(records).where(F.col("outcome") == F.lit(ACCEPTED)).select(*DECODED_COLUMNS)
 
 
 def outcome_counts(records: DataFrame) -> DataFrame:
@@ -99,7 +127,7 @@ def outcome_counts(records: DataFrame) -> DataFrame:
     """
     spark = records.sparkSession
     counted = (
-        decode_messages(records)
+        decode_messages(spread(records))
         .select(*RECORD_ID, "outcome")
         .dropDuplicates(RECORD_ID)
         .groupBy("outcome")

@@ -105,7 +105,7 @@ def window_start_us(ts_us: int, seconds: int) -> int:
 
 
 def summarize(rows, seconds, time_key, order_key):
-    """{(window_start_us, account): (last name, ordered total, count, last order)}."""
+    """{(window_start_us, account): (last name, ordered total, count, last order, sum of |amount|)}."""
     groups = defaultdict(list)
     for r in rows:
         if r[time_key] is None:
@@ -115,9 +115,11 @@ def summarize(rows, seconds, time_key, order_key):
     for k, rs in groups.items():
         rs.sort(key=order_key)
         total = 0.0
+        scale = 0.0
         for r in rs:
             total += r["amountToWithDraw"]
-        out[k] = (rs[-1]["name"], total, len(rs), order_key(rs[-1]))
+            scale += abs(r["amountToWithDraw"])
+        out[k] = (rs[-1]["name"], total, len(rs), order_key(rs[-1]), scale)
     return out
 
 

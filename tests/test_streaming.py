@@ -63,14 +63,19 @@ def _approx_equal(a, b, float_idx):
                 assert u == v
 
 
-def test_replay_stream_restart_equals_backfill(spark, odd, scratch):
+@pytest.mark.parametrize("horizon", [None, "1 day"])
+def test_replay_stream_restart_equals_backfill(spark, odd, scratch, horizon):
+    """Shuffled rows without a horizon; with a one-day horizon, rows in arrival order (late by hours)."""
     src = os.path.join(scratch, "src")
     work = os.path.join(scratch, "work")
-    table = _shuffled(f"{odd}/withdrawals.parquet")
+    if horizon is None:
+        table = _shuffled(f"{odd}/withdrawals.parquet")
+    else:
+        table = pq.read_table(f"{odd}/withdrawals.parquet").sort_by("seq")
     _split(table, src, "withdrawals", 6, first=3)
-    S.withdrawal_window_replay_stream(spark, src, work_dir=work, max_files_per_batch=1)
+    S.withdrawal_window_replay_stream(spark, src, work_dir=work, max_files_per_batch=1, late_horizon=horizon)
     _split(table, src, "withdrawals", 6, start=3)
-    final = S.withdrawal_window_replay_stream(spark, src, work_dir=work, max_files_per_batch=1)
+    final = S.withdrawal_window_replay_stream(spark, src, work_dir=work, max_files_per_batch=1, late_horizon=horizon)
     batch = B.withdrawal_window_backfill(spark, odd, run_dir=os.path.join(scratch, "b"))
     cols = ["window_start", "accountNumber", "name", "amountToWithDraw", "atmLocation"]
     a = sorted(_rows(final, cols), key=_by_key)
@@ -151,16 +156,29 @@ def _clean_messages(spark, folder, out):
     return table.set_column(i, "timestamp", table.column(i).cast(pa.timestamp("us", tz="UTC")))
 
 
-def test_window_stream_equals_batch_job(spark, odd, scratch):
-    """Valid messages only: late records update windows, copies count once."""
+@pytest.mark.parametrize("horizon", [None, "1 day"])
+def test_window_stream_equals_batch_job(spark, odd, scratch, horizon):
+    """Valid messages only: late records update windows, copies count once.
+
+    Without a horizon the records come newest first.  With a one-day
+    horizon they come in the order they would reach a live consumer: each
+    record at the latest time its partition had shown by then, so late
+    records stay late by hours.
+    """
     clean = _clean_messages(spark, odd, os.path.join(scratch, "clean"))
     src = os.path.join(scratch, "src")
     work = os.path.join(scratch, "work")
-    t = clean.take(pa.array(list(range(clean.num_rows))[::-1]))
+    if horizon is None:
+        t = clean.take(pa.array(list(range(clean.num_rows))[::-1]))
+    else:
+        frame = clean.to_pandas().sort_values(["partition", "offset"])
+        frame["_seen"] = frame.groupby("partition")["timestamp"].cummax()
+        frame = frame.sort_values(["_seen", "partition", "offset"]).drop(columns="_seen")
+        t = pa.Table.from_pandas(frame, schema=clean.schema, preserve_index=False)
     _split(t, src, "atm_messages", 4, first=2)
-    S.withdrawal_window_stream(spark, src, work_dir=work, max_files_per_batch=1)
+    S.withdrawal_window_stream(spark, src, work_dir=work, max_files_per_batch=1, late_horizon=horizon)
     _split(t, src, "atm_messages", 4, start=2)
-    final = S.withdrawal_window_stream(spark, src, work_dir=work, max_files_per_batch=1)
+    final = S.withdrawal_window_stream(spark, src, work_dir=work, max_files_per_batch=1, late_horizon=horizon)
     whole = os.path.join(scratch, "whole")
     _split(clean, whole, "atm_messages", 1)
     batch = M.withdrawal_window_job(spark, whole, run_dir=os.path.join(scratch, "b"))

@@ -218,4 +218,4 @@ def test_daily_upsert(spark, odd, scratch):
     withdrawals = spark.read.parquet(f"{odd}/withdrawals.parquet")
     again = S.upsert_daily_table(spark, table, withdrawals).collect()
     assert {(r.accountNumber, _us(r.window_start)): tuple(r) for r in again} == {k: tuple(r) for k, r in got.items()}
-    assert versioned.current_version(table) == 3
+    assert versioned.current_version(spark, table) == 3

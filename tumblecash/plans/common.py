@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tumblecash.session import new_run_dir
+from tumblecash.sources import fs
 from tumblecash.sources.queue import QueueEndpoint, as_queue_records, input_endpoint, output_endpoint, write_queue
 from tumblecash.sources.tables import table_path
 
@@ -57,10 +58,7 @@ def publish(values: DataFrame, run_dir: str, output: QueueEndpoint | None) -> Qu
     return target
 
 
-def report(run_dir: str, **figures) -> None:
+def report(spark: SparkSession, run_dir: str, **figures) -> None:
     """Record run figures (such as quarantined counts) beside the outputs."""
     log.info("run report %s: %s", run_dir, figures)
-    if "://" in run_dir:
-        return
-    with open(os.path.join(run_dir, "report.json"), "w") as fh:
-        json.dump(figures, fh, sort_keys=True)
+    fs.write_text(spark, os.path.join(run_dir, "report.json"), json.dumps(figures, sort_keys=True))

@@ -62,9 +62,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint folder."""
+    from tumblecash.sources import fs
+
     path = os.path.join(checkpoint_root(spark), "runs", job, uuid.uuid4().hex)
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    fs.mkdirs(spark, path)
     return path
 
 
@@ -94,11 +95,11 @@ def ship_package(spark: SparkSession) -> None:
             if f.is_file() and "__pycache__" not in f.parts:
                 zf.write(f, f.relative_to(root.parent).as_posix())
     data = buf.getvalue()
+    from tumblecash.sources import fs
+
     folder = os.path.join(checkpoint_root(spark), "pyfiles", sc.applicationId)
-    os.makedirs(folder, exist_ok=True)
     path = os.path.join(folder, f"tumblecash-{hashlib.sha256(data).hexdigest()[:16]}.zip")
-    if not os.path.exists(path):
-        with open(path, "wb") as fh:
-            fh.write(data)
+    if not fs.exists(spark, path):
+        fs.write_bytes(spark, path, data)
     sc.addPyFile(path)
     _shipped.add(sc.applicationId)

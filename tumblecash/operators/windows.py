@@ -126,74 +126,116 @@ def records_in_order(rows: DataFrame, seconds: int, time_col: str, fields: Seque
     )
 
 
+def split_running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: str) -> DataFrame:
+    """Running total and count of ``amountToWithDraw`` per ``keys`` in ``order``, split by block.
+
+    ``block`` names a bigint column that never decreases along ``order``
+    within a key (a range of sequence numbers or of time).  A window frame
+    over a whole key would put a hot key's rows in one task; instead:
+
+    1. running sum and count within (keys, block), in order;
+    2. sum and count per (keys, block), with map-side partial sums;
+    3. per key, the sums of all earlier blocks (a running frame over the
+       small per-block table);
+    4. each row's running values plus its block's offset, joined on
+       (keys, block).
+
+    Amounts are added in order within a block and block totals in block
+    order, so results differ from a strictly sequential loop only by
+    rounding.  Adds ``running_total`` and ``running_count`` to ``rows``.
+    """
+    keys = list(keys)
+    in_block = Window.partitionBy(*keys, block).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    within = rows.withColumns(
+        {"_sum": F.sum(AMOUNT).over(in_block), "_count": F.count(F.lit(1)).over(in_block)}
+    )
+    earlier = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        rows.groupBy(*keys, block)
+        .agg(F.sum(AMOUNT).alias("_bsum"), F.count(F.lit(1)).alias("_bcount"))
+        .select(
+            *keys,
+            block,
+            F.coalesce(F.sum("_bsum").over(earlier), F.lit(0.0)).alias("_osum"),
+            F.coalesce(F.sum("_bcount").over(earlier), F.lit(0)).alias("_ocount"),
+        )
+    )
+    return (
+        within.join(offsets, [*keys, block])
+        .withColumns(
+            {
+                "running_total": F.col("_osum") + F.col("_sum"),
+                "running_count": (F.col("_ocount") + F.col("_count")).cast("bigint"),
+            }
+        )
+        .drop("_sum", "_count", "_osum", "_ocount")
+    )
+
+
+def sequence_block(col: str, size: int) -> Column:
+    """Block number of a non-negative sequence column: ``size`` consecutive values per block."""
+    return F.expr(f"(`{col}` - pmod(`{col}`, {int(size)})) div {int(size)}")
+
+
+def time_block(col: str, seconds: int) -> Column:
+    """Block number of a timestamp: consecutive ranges of ``seconds``."""
+    width = int(seconds) * 1_000_000
+    return F.expr(f"(unix_micros(`{col}`) - pmod(unix_micros(`{col}`), {width})) div {width}")
+
+
+# Windows up to this length are summed with one frame per (window, account):
+# the window length itself bounds how many rows one account puts in a group.
+SPLIT_ABOVE_SECONDS = 60
+
+
 def window_running_sum(
-    rows: DataFrame, seconds: int, time_col: str, order: Sequence[str], keep: Sequence[str]
+    rows: DataFrame,
+    seconds: int,
+    time_col: str,
+    order: Sequence[str],
+    keep: Sequence[str],
+    block: Column | None = None,
 ) -> DataFrame:
     """Each row with the total of its account's window up to and including it.
 
-    The sum runs over a ``ROWS UNBOUNDED PRECEDING`` frame ordered by
-    ``order``, so amounts are added in arrival order exactly as a per-window
-    loop would log them.  ``keep`` names the row columns to carry along.
+    For windows up to a minute the sum runs over one ``ROWS UNBOUNDED
+    PRECEDING`` frame per (window, account), ordered by ``order``, so
+    amounts are added in arrival order exactly as a per-window loop would
+    log them.  Longer windows let a busy account gather many rows in one
+    group, so they are split by ``block`` (a column expression that never
+    decreases along ``order``) with ``split_running_totals``.  ``keep``
+    names the row columns to carry along.
     """
-    spec = (
-        Window.partitionBy("window_start", KEY)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return windowed(rows, seconds, time_col).select(
-        *keep, "window_start", F.sum(AMOUNT).over(spec).alias("running_total")
+    tagged = windowed(rows, seconds, time_col)
+    if seconds <= SPLIT_ABOVE_SECONDS or block is None:
+        spec = (
+            Window.partitionBy("window_start", KEY)
+            .orderBy(*order)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        return tagged.select(*keep, "window_start", F.sum(AMOUNT).over(spec).alias("running_total"))
+    split = split_running_totals(
+        tagged.select(*set(keep) | set(order) | {"window_start", KEY, AMOUNT}).withColumn("_block", block),
+        ["window_start", KEY],
+        order,
+        "_block",
     )
+    return split.select(*keep, "window_start", "running_total")
 
 
 def account_running_total(rows: DataFrame, seq_col: str = "seq", block: int = 1 << 20) -> DataFrame:
     """Each row with its account's cumulative total and count up to its ``seq``.
 
-    A single window partitioned by account would put the busiest account's
-    whole history in one task.  Instead rows are split into blocks of
-    ``block`` consecutive ``seq`` values (a block never holds more than
-    ``block`` rows, whichever accounts they belong to):
-
-    1. running total and count within (account, block), ordered by seq;
-    2. total and count per (account, block), with map-side partial sums;
-    3. per account, the sums of all earlier blocks (a running frame over
-       the small per-block table);
-    4. the row's running values plus its block's offset, joined on
-       (account, block).
-
-    Amounts are added within a block in seq order and block totals are added
-    in block order, so results differ from a strictly sequential loop only
-    by rounding.  Columns: seq, accountNumber, running_total, running_count.
+    The account's history is split into blocks of ``block`` consecutive seq
+    values (a block never holds more than ``block`` rows, whichever accounts
+    they belong to), so the busiest account is spread over many tasks.
+    Columns: seq, accountNumber, running_total, running_count.
     """
-    seq = F.col(seq_col)
-    size = F.lit(block).cast("bigint")
-    tagged = rows.select(seq_col, KEY, AMOUNT).withColumn("_block", (seq - F.pmod(seq, size)) / size)
-    tagged = tagged.withColumn("_block", F.col("_block").cast("bigint"))
-    in_block = Window.partitionBy(KEY, "_block").orderBy(seq_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    within = tagged.select(
-        seq_col,
-        KEY,
-        "_block",
-        F.sum(AMOUNT).over(in_block).alias("_sum"),
-        F.count(F.lit(1)).over(in_block).alias("_count"),
-    )
-    earlier = Window.partitionBy(KEY).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        tagged.groupBy(KEY, "_block")
-        .agg(F.sum(AMOUNT).alias("_bsum"), F.count(F.lit(1)).alias("_bcount"))
-        .select(
-            KEY,
-            "_block",
-            F.coalesce(F.sum("_bsum").over(earlier), F.lit(0.0)).alias("_osum"),
-            F.coalesce(F.sum("_bcount").over(earlier), F.lit(0)).alias("_ocount"),
-        )
-    )
-    return within.join(offsets, [KEY, "_block"]).select(
-        seq_col,
-        KEY,
-        (F.col("_osum") + F.col("_sum")).alias("running_total"),
-        (F.col("_ocount") + F.col("_count")).cast("bigint").alias("running_count"),
+    tagged = rows.select(seq_col, KEY, AMOUNT).withColumn("_block", sequence_block(seq_col, block))
+    return split_running_totals(tagged, [KEY], [seq_col], "_block").select(
+        seq_col, KEY, "running_total", "running_count"
     )
 
 

@@ -23,6 +23,8 @@ from tumblecash.sources.tables import read_withdrawals, table_path
 TIME = "arrival_ts"
 SEQ = "seq"
 MULTI_SIZES = (10, 3600, 86400)
+# Consecutive seq values per block when a long window's running totals are split.
+SEQ_BLOCK = 1 << 20
 
 
 def _withdrawals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,7 +99,12 @@ def window_records_in_order(spark: SparkSession, tables_dir: str, window_seconds
 def window_running_sum(spark: SparkSession, tables_dir: str, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Each withdrawal with its account's window total up to and including it."""
     out = W.window_running_sum(
-        _withdrawals(spark, tables_dir), window_seconds, TIME, order=(SEQ,), keep=(SEQ, "accountNumber", "name")
+        _withdrawals(spark, tables_dir),
+        window_seconds,
+        TIME,
+        order=(SEQ,),
+        keep=(SEQ, "accountNumber", "name"),
+        block=W.sequence_block(SEQ, SEQ_BLOCK),
     )
     return out.select(SEQ, "accountNumber", "window_start", "name", "running_total")
 

@@ -246,3 +246,20 @@ def test_wall_clock_windows_close_when_quiet(spark, scratch):
                                           work_dir=os.path.join(scratch, "work"), deadline_seconds=60)
     got = [(r.accountNumber, r.amountToWithDraw, r.name) for r in out.collect()]
     assert got == [(5, 3.0, "Bo")]
+
+
+def test_change_log_compaction(spark, scratch):
+    """Made-up keyed updates over five batches; snapshots every two batches change nothing."""
+    from tumblecash.streaming.sinks import ChangeLog
+
+    log = ChangeLog(os.path.join(scratch, "log"), ["k"], compact_every=2)
+    plain = ChangeLog(os.path.join(scratch, "plain"), ["k"], compact_every=0)
+    for batch_id in range(5):
+        rows = [(k, float(batch_id * 10 + k)) for k in range(batch_id, batch_id + 3)]
+        df = spark.createDataFrame(rows, "k int, v double")
+        log.write_batch(df, batch_id)
+        plain.write_batch(df, batch_id)
+    assert os.path.exists(os.path.join(scratch, "log_snapshots", "upto=4", "_SUCCESS"))
+    got = sorted(tuple(r) for r in log.current(spark).collect())
+    assert got == sorted(tuple(r) for r in plain.current(spark).collect())
+    assert got == sorted((k, float(max(b for b in range(5) if b <= k <= b + 2) * 10 + k)) for k in range(7))

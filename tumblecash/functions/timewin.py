@@ -27,22 +27,3 @@ def window_end(start: Column | str, seconds: int | Column) -> Column:
     """End (exclusive) of the window that starts at ``start``."""
     size = (F.lit(int(seconds)) if isinstance(seconds, int) else seconds).cast("bigint") * F.lit(1_000_000)
     return F.timestamp_micros(_micros(start) + size)
-
-
-def duration_seconds(window: int | str) -> int:
-    """Seconds in a window size given as seconds or as '10 seconds', '1 hour', '1 day'."""
-    if isinstance(window, int):
-        seconds = window
-    else:
-        parts = str(window).strip().split()
-        if len(parts) == 1:
-            seconds = int(parts[0])
-        else:
-            count, unit = int(parts[0]), parts[1].lower().rstrip("s")
-            units = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
-            if unit not in units:
-                raise ValueError(f"unknown window unit: {parts[1]}")
-            seconds = count * units[unit]
-    if seconds <= 0:
-        raise ValueError("window size must be positive")
-    return seconds

@@ -96,7 +96,7 @@ REJECTION_REASONS = (
 )
 OUTCOMES = (ACCEPTED, SKIPPED_NULL) + REJECTION_REASONS
 
-# Reference settings: topics, servers, consumer group and window size.
+# Default settings of the windowing job: topics, servers, consumer group and window size.
 INPUT_TOPIC = "input-topic"
 OUTPUT_TOPIC = "output-topic"
 BOOTSTRAP_SERVERS = "localhost:9092"

@@ -95,6 +95,7 @@ def test_matches_brute_force_on_tables(spark, request, table_dir):
 
 
 def test_export_format(spark):
+    # Made-up summaries covering nulls, quotes, non-ASCII text and non-finite totals.
     rows = [
         ("Al", 1, 30.0),
         (None, 2, 1e7),

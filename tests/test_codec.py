@@ -114,6 +114,9 @@ def test_export_format(spark):
     assert b'"amountToWithDraw":"-Infinity"' in values[5]
     for v in values:
         assert list(json.loads(v).keys()) == ["name", "accountNumber", "amountToWithDraw", "atmLocation"]
+    back = _decode_rows(spark, values)
+    for (name, acct, amount), have in zip(rows, back):
+        assert have[0] == "accepted" and have[1] == name and have[2] == acct and _same(have[3], amount)
 
 
 def test_export_round_trip(spark, sf001):

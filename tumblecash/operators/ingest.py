@@ -120,24 +120,27 @@ def lenient_rows(records: DataFrame) -> DataFrame:
 def outcome_counts(records: DataFrame) -> DataFrame:
     """Distinct records per outcome, every outcome present, zero counts included.
 
-    Records are first reduced to one row per identity (a shuffle on the
-    identity), then counted per outcome with map-side partial counts.  A
-    fixed eight-row table of zero counts is added so that every outcome
-    appears.
+    Records are reduced to one row per identity and then counted per
+    outcome.  The outcome travels as its small integer position in the list
+    of outcomes, so both aggregates hold only fixed-width values and run as
+    hash aggregates with map-side partial results; names are put back on
+    the eight result rows, zero counts included.
     """
-    spark = records.sparkSession
+    names = F.array(*[F.lit(o) for o in OUTCOMES])
     counted = (
         decode_messages(spread(records))
-        .select(*RECORD_ID, "outcome")
-        .dropDuplicates(RECORD_ID)
-        .groupBy("outcome")
+        .select(*RECORD_ID, F.array_position(names, F.col("outcome")).cast("int").alias("code"))
+        .groupBy(*RECORD_ID)
+        .agg(F.max("code").alias("code"))
+        .groupBy("code")
         .agg(F.count(F.lit(1)).alias("records"))
     )
-    zeros = spark.createDataFrame([(o, 0) for o in OUTCOMES], "outcome string, records bigint")
-    order = F.array(*[F.lit(o) for o in OUTCOMES])
+    spark = records.sparkSession
+    zeros = spark.createDataFrame([(i + 1, 0) for i in range(len(OUTCOMES))], "code int, records bigint")
     return (
         counted.unionByName(zeros)
-        .groupBy("outcome")
+        .groupBy("code")
         .agg(F.sum("records").cast("bigint").alias("records"))
-        .orderBy(F.array_position(order, F.col("outcome")))
+        .orderBy("code")
+        .select(F.element_at(names, F.col("code")).alias("outcome"), "records")
     )

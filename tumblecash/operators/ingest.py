@@ -18,20 +18,29 @@ from tumblecash.schema import ACCEPTED, DECODED_COLUMNS, OUTCOMES, QUARANTINE_CO
 RECORD_ID = ["topic", "partition", "offset"]
 
 
+# Largest source (by Spark's size estimate) that may be re-spread before decoding.
+SPREAD_MAX_BYTES = 4 << 30
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(records: DataFrame) -> DataFrame:
-    """Spread a source with fewer splits than task slots over all of them.
+    """Spread a small source with fewer splits than task slots over all of them.
 
     Decoding is CPU-bound and runs before the shuffle that removes copies.
     A large source already has many splits and is left alone, so decoding
-    stays map-side and only narrow decoded rows are shuffled.  A source with
-    fewer splits than the cluster's default parallelism (one big row group,
-    say) is first hash-partitioned by record identity; the later
+    stays map-side and only narrow decoded rows are shuffled; re-spreading
+    it would shuffle every raw message.  A small source (a few gigabytes at
+    most) with fewer splits than the cluster's default parallelism (one big
+    row group, say) is first hash-partitioned by record identity; the later
     deduplication on that identity then needs no second shuffle.
     """
     if records.isStreaming:
         return records
     slots = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= slots:
+    if records.rdd.getNumPartitions() >= slots or _estimated_bytes(records) > SPREAD_MAX_BYTES:
         return records
     return records.repartition(slots, *RECORD_ID)
 

@@ -263,3 +263,34 @@ def test_change_log_compaction(spark, scratch):
     got = sorted(tuple(r) for r in log.current(spark).collect())
     assert got == sorted(tuple(r) for r in plain.current(spark).collect())
     assert got == sorted((k, float(max(b for b in range(5) if b <= k <= b + 2) * 10 + k)) for k in range(7))
+
+
+def test_running_sum_stream_horizon(spark, odd, scratch):
+    """A one-day horizon keeps every row of this table (late by hours at most)."""
+    src = os.path.join(scratch, "src")
+    table = pq.read_table(f"{odd}/withdrawals.parquet").sort_by("seq")
+    _split(table, src, "withdrawals", 3)
+    out = S.window_running_sum_stream(spark, src, work_dir=os.path.join(scratch, "work"), max_files_per_batch=1,
+                                      late_horizon_seconds=86400)
+    batch = {r.seq: r.running_total for r in B.window_running_sum(spark, odd).collect()}
+    got = {r.seq: r.running_total for r in out.collect()}
+    assert got.keys() == batch.keys()
+    for k in got:
+        assert got[k] == pytest.approx(batch[k], rel=1e-9, abs=1e-3) or (got[k] != got[k] and batch[k] != batch[k])
+
+
+def test_running_sum_stream_drops_beyond_horizon(spark, scratch):
+    """Made-up rows: with a 20-second horizon, a row for a window a minute old is dropped."""
+    src = os.path.join(scratch, "src", "withdrawals.parquet")
+    os.makedirs(src)
+    schema = pa.schema([("seq", pa.int64()), ("name", pa.string()), ("accountNumber", pa.int32()),
+                        ("amountToWithDraw", pa.float64()), ("atmLocation", pa.string()),
+                        ("arrival_ts", pa.timestamp("us", tz="UTC"))])
+    for i, (sec, amount) in enumerate([(5, 1.0), (65, 2.0), (7, 4.0), (66, 8.0)]):
+        ts = dt.datetime(2026, 3, 1, 0, 0, 0, tzinfo=UTC) + dt.timedelta(seconds=sec)
+        _write_in_order(pa.Table.from_pylist(
+            [{"seq": i, "name": "n", "accountNumber": 1, "amountToWithDraw": amount, "atmLocation": None, "arrival_ts": ts}],
+            schema), os.path.join(src, f"part-{i}.parquet"), i)
+    out = S.window_running_sum_stream(spark, os.path.join(scratch, "src"), work_dir=os.path.join(scratch, "work"),
+                                      max_files_per_batch=1, late_horizon_seconds=20)
+    assert {r.seq: r.running_total for r in out.collect()} == {0: 1.0, 1: 2.0, 3: 10.0}

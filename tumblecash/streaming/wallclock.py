@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tumblecash.functions.codec import decode_messages, withdrawal_json
+from tumblecash.operators.ingest import require_valid
 from tumblecash.plans.common import MESSAGES
 from tumblecash.schema import ACCEPTED, WINDOW_SECONDS
 from tumblecash.session import new_run_dir
@@ -45,18 +46,20 @@ def start_wall_clock_windows(
     window_seconds: int = WINDOW_SECONDS,
     trigger_seconds: float = 1.0,
     starting: str = "latest",
+    strict: bool = False,
 ) -> StreamingQuery:
     """Start the processing-time windowing query; summaries go to ``out_dir``.
 
-    Invalid messages are left out (the decoded outcome must be accepted).
-    Within one window the last record is the last read: by read time, then
-    partition and offset.
+    Invalid messages are left out, or with ``strict`` stop the query with an
+    error.  Within one window the last record is the last read: by read
+    time, then partition and offset.
     """
     records = read_queue_stream(spark, source, starting=starting)
-    rows = (
-        decode_messages(records)
-        .where(F.col("outcome") == F.lit(ACCEPTED))
-        .select("accountNumber", "name", "amountToWithDraw", "partition", "offset")
+    decoded = decode_messages(records)
+    if strict:
+        decoded = require_valid(decoded)
+    rows = decoded.where(F.col("outcome") == F.lit(ACCEPTED)).select(
+        "accountNumber", "name", "amountToWithDraw", "partition", "offset"
     )
     beats = (
         spark.readStream.format("rate")
@@ -104,6 +107,7 @@ def wall_clock_window_job(
     source: QueueEndpoint | None = None,
     work_dir: str | None = None,
     deadline_seconds: float = 300.0,
+    strict: bool = False,
 ) -> DataFrame:
     """Run the processing-time job over the landed records until every window has closed.
 
@@ -115,7 +119,7 @@ def wall_clock_window_job(
     source = source or input_endpoint(path=table_path(tables_dir, MESSAGES))
     out_dir = os.path.join(work_dir, "summaries")
     query = start_wall_clock_windows(
-        spark, source, out_dir, os.path.join(work_dir, "checkpoint"), window_seconds, starting="earliest"
+        spark, source, out_dir, os.path.join(work_dir, "checkpoint"), window_seconds, starting="earliest", strict=strict
     )
     try:
         _wait_until_closed(query, window_seconds, deadline_seconds)

@@ -71,17 +71,21 @@ def decode_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
     unknown_key, wrong_type, overflow.  Typed fields are set only on
     accepted rows.  Existing columns named like the fields are replaced.
 
-    The work is staged in three projections so that each parse, each token
-    type and each numeric conversion is computed once per message.
+    The work is staged so that each parse, each token type and each numeric
+    conversion is computed once per message, whatever filters follow.
     """
     raw = F.col(value_col)
     text = raw.cast("string")
-    staged = df.withColumns(
-        {
-            "_msg_text": text,
-            "_msg": F.from_json(text, _VARIANT_SCHEMA, _PARSE_OPTIONS),
-        }
+    # The parse runs inside a one-row generator.  A filter on the outcome
+    # can then move only down to the generator, never below it: a filter
+    # pushed through plain projections would inline the parse into its
+    # condition once per reference, parsing each message many times over.
+    parsed = F.struct(
+        text.alias("_msg_text"),
+        F.from_json(text, _VARIANT_SCHEMA, _PARSE_OPTIONS).alias("_msg"),
+        F.json_object_keys(text).alias("_keys"),
     )
+    staged = df.select("*", F.inline(F.array(parsed)))
     m = F.col("_msg")
     fields = dict(zip(WITHDRAWAL_FIELDS, ("_n", "_a", "_m", "_l")))
     per_field = {}
@@ -92,7 +96,7 @@ def decode_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
     staged = staged.withColumns(
         {
             **per_field,
-            "_bad_key": F.exists(F.json_object_keys(F.col("_msg_text")), lambda k: ~k.isin(*WITHDRAWAL_FIELDS)),
+            "_bad_key": F.exists(F.col("_keys"), lambda k: ~k.isin(*WITHDRAWAL_FIELDS)),
         }
     )
 

@@ -107,11 +107,8 @@ def require_valid(decoded: DataFrame) -> DataFrame:
 def _decoded_distinct(records: DataFrame) -> DataFrame:
     """Decoded columns and outcome, one row per record identity.
 
-    Filters on the outcome come after the deduplication on purpose: a
-    filter placed right after decoding would be pushed below the shuffle,
-    into the scan, with the decoding expressions inlined, parsing every
-    message twice.  Above the aggregate it cannot move, so each message is
-    parsed exactly once.
+    Callers filter on the outcome after this step, so the check of every
+    record runs where the rows already are, after the one shuffle.
     """
     return distinct_records(decode_messages(spread(records)).select(*DECODED_COLUMNS, "outcome"))
 

@@ -294,3 +294,22 @@ def test_running_sum_stream_drops_beyond_horizon(spark, scratch):
     out = S.window_running_sum_stream(spark, os.path.join(scratch, "src"), work_dir=os.path.join(scratch, "work"),
                                       max_files_per_batch=1, late_horizon_seconds=20)
     assert {r.seq: r.running_total for r in out.collect()} == {0: 1.0, 1: 2.0, 3: 10.0}
+
+
+def test_window_apply_stream_fires_closed_windows(spark, odd, scratch):
+    """Each window closed by the watermark is emitted once, equal to the batch hook's result."""
+    src = os.path.join(scratch, "src")
+    table = pq.read_table(f"{odd}/withdrawals.parquet").sort_by("seq")
+    _split(table, src, "withdrawals", 3)
+    out = S.window_apply_stream(spark, src, lateness="1 day", work_dir=os.path.join(scratch, "work"),
+                                max_files_per_batch=1)
+    batch = {(r.window_start, r.accountNumber): r for r in B.window_apply_custom(spark, odd).collect()}
+    got = out.collect()
+    assert got and len(got) == len({(r.window_start, r.accountNumber) for r in got})
+    latest = max(r.window_start for r in batch.values())
+    for r in got:
+        b = batch[(r.window_start, r.accountNumber)]
+        assert (r.name, r.amountToWithDraw, r.atmLocation) == (b.name, b.amountToWithDraw, b.atmLocation)
+    # Every window ending a day or more before the newest row has closed and fired.
+    closed = {k for k in batch if (latest - k[0]).total_seconds() > 86400 + 10}
+    assert closed <= {(r.window_start, r.accountNumber) for r in got}

@@ -40,8 +40,15 @@ def apply_per_window(
     """Run ``fn(key, rows_in_order)`` for every (window_start, account) group.
 
     ``key`` is ``(window_start, accountNumber)``; ``fn`` yields zero or more
-    output rows as tuples in the order of ``schema`` (a DDL string).  Rows
-    are hash-partitioned by (window, account) and sorted by (window,
+    output rows as tuples in the order of ``schema`` (a DDL string).
+    """
+    return apply_to_windows(windowed(rows, seconds, time_col), order, fn, schema)
+
+
+def apply_to_windows(rows: DataFrame, order: str, fn: WindowFunction, schema: str) -> DataFrame:
+    """Run ``fn`` over rows already tagged with ``window_start``, one call per (window, account).
+
+    Rows are hash-partitioned by (window, account) and sorted by (window,
     account, order) within each partition, so every group arrives
     contiguous and in order; Arrow batches then stream through one Python
     worker per partition, and a group that spans two batches is carried over
@@ -83,12 +90,7 @@ def apply_per_window(
             if out:
                 yield pd.DataFrame.from_records(out, columns=names)
 
-    return (
-        windowed(rows, seconds, time_col)
-        .repartition(*keys)
-        .sortWithinPartitions(*keys, order)
-        .mapInPandas(run, schema)
-    )
+    return rows.repartition(*keys).sortWithinPartitions(*keys, order).mapInPandas(run, schema)
 
 
 SUMMARY_SCHEMA = (

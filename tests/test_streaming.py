@@ -259,7 +259,11 @@ def test_change_log_compaction(spark, scratch):
         df = spark.createDataFrame(rows, "k int, v double")
         log.write_batch(df, batch_id)
         plain.write_batch(df, batch_id)
-    assert os.path.exists(os.path.join(scratch, "log_snapshots", "upto=4", "_SUCCESS"))
+    # A replayed batch finds its completed attempt and writes nothing more.
+    log.write_batch(spark.createDataFrame([(0, -1.0)], "k int, v double"), 4)
+    import glob
+
+    assert glob.glob(os.path.join(scratch, "log_snapshots", "upto=4", "attempt=*", "_SUCCESS"))
     got = sorted(tuple(r) for r in log.current(spark).collect())
     assert got == sorted(tuple(r) for r in plain.current(spark).collect())
     assert got == sorted((k, float(max(b for b in range(5) if b <= k <= b + 2) * 10 + k)) for k in range(7))

@@ -317,3 +317,24 @@ def test_window_apply_stream_fires_closed_windows(spark, odd, scratch):
     # Every window ending a day or more before the newest row has closed and fired.
     closed = {k for k in batch if (latest - k[0]).total_seconds() > 86400 + 10}
     assert closed <= {(r.window_start, r.accountNumber) for r in got}
+
+
+def _connector_present(spark) -> bool:
+    try:
+        spark.sparkContext._jvm.java.lang.Class.forName("org.apache.spark.sql.kafka010.KafkaSourceProvider")
+        return True
+    except Exception:
+        return False
+
+
+def test_broker_source_explains_missing_connector(spark):
+    """Without the queue connector jar, asking for a topic says what is missing."""
+    from tumblecash.sources.queue import input_endpoint, read_queue, read_queue_stream
+
+    if _connector_present(spark):
+        pytest.skip("the queue connector is installed")
+    endpoint = input_endpoint(topic="input-topic", servers="localhost:9092")
+    with pytest.raises(RuntimeError, match="queue connector"):
+        read_queue(spark, endpoint)
+    with pytest.raises(RuntimeError, match="queue connector"):
+        read_queue_stream(spark, endpoint)

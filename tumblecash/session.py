@@ -17,14 +17,25 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str | None = None, app_name: str = "tumblecash", shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with UTC time, adaptive execution and the UI off.
+def build_session(
+    master: str | None = None,
+    app_name: str = "tumblecash",
+    shuffle_partitions: int | None = None,
+    with_queue_connector: bool = False,
+) -> SparkSession:
+    """A session with UTC time, adaptive execution, RocksDB state and the UI off.
 
     ``shuffle_partitions`` should be sized so one shuffle partition fits in
     executor memory at the target data size; adaptive execution coalesces
     small partitions and splits skewed join partitions at run time.
+    ``with_queue_connector`` asks Spark to fetch its queue connector package,
+    needed to read or write broker topics rather than folders.
     """
     builder = SparkSession.builder.appName(app_name)
+    if with_queue_connector:
+        from tumblecash.sources.queue import CONNECTOR_PACKAGE
+
+        builder = builder.config("spark.jars.packages", CONNECTOR_PACKAGE)
     if master:
         builder = builder.master(master)
     builder = (

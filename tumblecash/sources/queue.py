@@ -45,6 +45,23 @@ def output_endpoint(path: str | None = None, topic: str = OUTPUT_TOPIC, servers:
     return QueueEndpoint(topic=topic, servers=servers, path=path, group_id=None)
 
 
+# Maven coordinates of Spark's queue connector for this Spark line.
+CONNECTOR_PACKAGE = "org.apache.spark:spark-sql-kafka-0-10_2.13:4.1.2"
+
+
+def _load_broker(reader):
+    """Load a broker source, explaining a missing connector instead of a bare lookup error."""
+    try:
+        return reader.load()
+    except Exception as err:
+        if "Failed to find data source" in str(err) or "DATA_SOURCE_NOT_FOUND" in str(err):
+            raise RuntimeError(
+                f"reading a queue topic needs Spark's queue connector on the classpath; "
+                f"start Spark with spark.jars.packages={CONNECTOR_PACKAGE} or read a folder instead"
+            ) from err
+        raise
+
+
 def _folder_and_glob(path: str) -> tuple[str, str | None]:
     """A streaming file source reads a folder; one file becomes folder + glob."""
     if path.endswith(".parquet") and not os.path.isdir(path):
@@ -63,7 +80,7 @@ def read_queue(spark: SparkSession, source: QueueEndpoint) -> DataFrame:
         .option("startingOffsets", "earliest")
         .option("endingOffsets", "latest")
     )
-    return reader.load().select(*QUEUE_RECORD.fieldNames())
+    return _load_broker(reader).select(*QUEUE_RECORD.fieldNames())
 
 
 def read_queue_stream(
@@ -110,7 +127,7 @@ def read_queue_stream(
         reader = reader.option("kafka.group.id", source.group_id)
     if max_records_per_batch:
         reader = reader.option("maxOffsetsPerTrigger", str(max_records_per_batch))
-    return reader.load().select(*QUEUE_RECORD.fieldNames())
+    return _load_broker(reader).select(*QUEUE_RECORD.fieldNames())
 
 
 def as_queue_records(values: DataFrame, topic: str, value_col: str = "value") -> DataFrame:

@@ -338,3 +338,12 @@ def test_broker_source_explains_missing_connector(spark):
         read_queue(spark, endpoint)
     with pytest.raises(RuntimeError, match="queue connector"):
         read_queue_stream(spark, endpoint)
+
+
+def test_streams_over_no_rows_return_empty_tables(spark, scratch):
+    """A source with no rows yet gives empty results with the right columns."""
+    src = os.path.join(scratch, "src", "withdrawals.parquet")
+    os.makedirs(src)
+    out = S.withdrawal_window_replay_stream(spark, os.path.join(scratch, "src"), work_dir=os.path.join(scratch, "w"))
+    assert out.count() == 0
+    assert out.columns == ["window_start", "window_end", "accountNumber", "name", "amountToWithDraw", "atmLocation"]

@@ -219,3 +219,21 @@ def test_daily_upsert(spark, odd, scratch):
     again = S.upsert_daily_table(spark, table, withdrawals).collect()
     assert {(r.accountNumber, _us(r.window_start)): tuple(r) for r in again} == {k: tuple(r) for k, r in got.items()}
     assert versioned.current_version(spark, table) == 3
+
+
+def test_failed_merge_leaves_target(spark, odd, scratch):
+    """A merge that fails while writing leaves the current version as it was."""
+    from pyspark.sql import functions as F
+
+    table = os.path.join(scratch, "daily")
+    versioned.commit(spark.read.parquet(f"{odd}/window_summaries.parquet"), table)
+    before = versioned.read_current(spark, table).count()
+    broken = spark.read.parquet(f"{odd}/withdrawals.parquet").withColumn(
+        "amountToWithDraw", F.when(F.col("seq") > 0, F.raise_error(F.lit("made-up write failure"))).cast("double")
+    )
+    with pytest.raises(Exception, match="made-up write failure"):
+        S.upsert_daily_table(spark, table, broken)
+    assert versioned.current_version(spark, table) == 1
+    assert versioned.read_current(spark, table).count() == before
+    again = S.upsert_daily_table(spark, table, spark.read.parquet(f"{odd}/withdrawals.parquet"))
+    assert versioned.current_version(spark, table) > 1 and again.count() >= before

@@ -74,6 +74,7 @@ QUERIES = [
     ("window_records_in_order", "window_records_in_order", []),
     ("multi_size_window_totals", "multi_size_totals", ["amountToWithDraw"]),
     ("committed_offsets", "partition_offsets", []),
+    ("daily_window_upsert", "merged_daily_summaries", ["amountToWithDraw"]),
 ]
 
 
@@ -81,7 +82,7 @@ QUERIES = [
 @pytest.mark.parametrize("job,sql,float_cols", QUERIES)
 def test_matches_sql(spark, request, scratch, table_dir, job, sql, float_cols):
     folder = request.getfixturevalue(table_dir)
-    fn = getattr(B, job, None) or getattr(M, job)
+    fn = getattr(B, job, None) or getattr(M, job, None) or getattr(S, job)
     kwargs = {"run_dir": scratch} if "run_dir" in fn.__code__.co_varnames else {}
     df = fn(spark, folder, **kwargs)
     con = _duck(folder)
@@ -94,6 +95,12 @@ def test_matches_sql(spark, request, scratch, table_dir, job, sql, float_cols):
 
         def scales(k):
             return by_size[k[0]][(_us(k[1]), k[3])]
+    elif job == "daily_window_upsert":
+        sc = _abs_scale(folder, 86400)
+        totals = {(r[0], _us(r[1])): abs(r[4]) for r in duck_rows}
+
+        def scales(k):
+            return sc.get((_us(k[1]), k[0]), 0.0) + totals[(k[0], _us(k[1]))]
     elif float_cols:
         seconds = 86400 if job.startswith("daily") else 10
         sc = _abs_scale(folder, seconds)

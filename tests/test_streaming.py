@@ -347,3 +347,20 @@ def test_streams_over_no_rows_return_empty_tables(spark, scratch):
     out = S.withdrawal_window_replay_stream(spark, os.path.join(scratch, "src"), work_dir=os.path.join(scratch, "w"))
     assert out.count() == 0
     assert out.columns == ["window_start", "window_end", "accountNumber", "name", "amountToWithDraw", "atmLocation"]
+
+
+def test_message_source_replay_matches_sql(spark, odd, scratch):
+    import duckdb
+
+    from tumblecash.plans.sql import load
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW atm_messages AS SELECT * FROM read_parquet('{odd}/atm_messages.parquet')")
+    want = sorted((r[2], r[3], r[4], r[0], r[1], r[6]) for r in con.execute(load("distinct_queue_records")).fetchall())
+    out = S.message_source_replay(spark, odd, work_dir=os.path.join(scratch, "w"))
+    got = sorted(
+        (r.topic, r.partition, r.offset, None if r.key is None else bytes(r.key), None if r.value is None else bytes(r.value),
+         r.timestampType)
+        for r in out.collect()
+    )
+    assert got == want

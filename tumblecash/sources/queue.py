@@ -37,11 +37,17 @@ class QueueEndpoint:
         return self.path is not None
 
 
-def input_endpoint(path: str | None = None, topic: str = INPUT_TOPIC, servers: str = BOOTSTRAP_SERVERS) -> QueueEndpoint:
+def input_endpoint(
+    path: str | None = None, topic: str = INPUT_TOPIC, servers: str = BOOTSTRAP_SERVERS
+) -> QueueEndpoint:
+    """The job's input: a landed folder when ``path`` is given, else the input topic."""
     return QueueEndpoint(topic=topic, servers=servers, path=path)
 
 
-def output_endpoint(path: str | None = None, topic: str = OUTPUT_TOPIC, servers: str = BOOTSTRAP_SERVERS) -> QueueEndpoint:
+def output_endpoint(
+    path: str | None = None, topic: str = OUTPUT_TOPIC, servers: str = BOOTSTRAP_SERVERS
+) -> QueueEndpoint:
+    """The job's output: a folder when ``path`` is given, else the output topic."""
     return QueueEndpoint(topic=topic, servers=servers, path=path, group_id=None)
 
 

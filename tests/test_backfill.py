@@ -244,3 +244,19 @@ def test_failed_merge_leaves_target(spark, odd, scratch):
     assert versioned.read_current(spark, table).count() == before
     again = S.upsert_daily_table(spark, table, spark.read.parquet(f"{odd}/withdrawals.parquet"))
     assert versioned.current_version(spark, table) > 1 and again.count() >= before
+
+
+def test_published_messages_decode_to_the_summaries(spark, odd, scratch):
+    """Each published record decodes back to its window summary's name, account and total."""
+    from tumblecash.functions.codec import decode_messages
+
+    out = B.summary_backfill_publish(spark, odd, run_dir=scratch)
+    summaries = {(r.window_start, r.accountNumber): r for r in B.withdrawal_window_backfill(
+        spark, odd, run_dir=os.path.join(scratch, "plain")).collect()}
+    decoded = decode_messages(out).collect()
+    assert len(decoded) == len(summaries)
+    for r in decoded:
+        s = summaries[(r.window_start, r.accountNumber)]
+        assert r.outcome == "accepted" and r.atmLocation is None
+        assert r.name == s.name
+        assert (math.isnan(r.amountToWithDraw) and math.isnan(s.amountToWithDraw)) or r.amountToWithDraw == s.amountToWithDraw

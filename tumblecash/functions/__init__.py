@@ -1,0 +1 @@
+"""Functions of the withdrawal window library."""

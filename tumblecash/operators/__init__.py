@@ -1,0 +1 @@
+"""Operators of the withdrawal window library."""

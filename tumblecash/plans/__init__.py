@@ -1,0 +1 @@
+"""Plans of the withdrawal window library."""

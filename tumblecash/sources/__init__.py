@@ -1,0 +1 @@
+"""Sources of the withdrawal window library."""

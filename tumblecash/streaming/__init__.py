@@ -1,0 +1 @@
+"""Streaming of the withdrawal window library."""

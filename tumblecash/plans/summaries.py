@@ -97,12 +97,16 @@ def upsert_daily_table(spark: SparkSession, table: str, withdrawals: DataFrame)
 def daily_window_upsert(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Merge daily summaries of the withdrawals into the daily summary table.
 
-    With no ``table``, a versioned table is started in a new run folder from
-    the existing summaries under ``tables_dir`` and the merge is applied to
-    it, leaving the source tables untouched.
+    With ``table`` (a versioned table folder), the merge becomes its next
+    version.  With no ``table``, the summaries under ``tables_dir`` are the
+    target: they are read in place, never copied or changed, and the merged
+    result becomes the first version of a new versioned table in a run
+    folder, which later merges can use as their target.
     """
     withdrawals = read_withdrawals(spark, table_path(tables_dir, WITHDRAWALS))
-    if table is None:
-        table = os.path.join(run_folder(spark, "daily_window_upsert", None), "daily_summaries")
-        versioned.commit(read_daily_summaries(spark, table_path(tables_dir, WINDOW_SUMMARIES)), table)
-    return upsert_daily_table(spark, table, withdrawals)
+    if table is not None:
+        return upsert_daily_table(spark, table, withdrawals)
+    table = os.path.join(run_folder(spark, "daily_window_upsert", None), "daily_summaries")
+    target = read_daily_summaries(spark, table_path(tables_dir, WINDOW_SUMMARIES))
+    versioned.commit(merge_daily(target, withdrawals), table)
+    return versioned.read_current(spark, table)

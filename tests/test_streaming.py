@@ -364,3 +364,17 @@ def test_message_source_replay_matches_sql(spark, odd, scratch):
         for r in out.collect()
     )
     assert got == want
+
+
+def test_message_source_replay_with_horizon(spark, odd, scratch):
+    """A one-day horizon still lands every distinct record once (records are late by hours)."""
+    src = os.path.join(scratch, "src")
+    frame = pq.read_table(f"{odd}/atm_messages.parquet").to_pandas().sort_values(["partition", "offset"])
+    frame["_seen"] = frame.groupby("partition")["timestamp"].cummax()
+    frame = frame.sort_values(["_seen", "partition", "offset"]).drop(columns="_seen")
+    table = pa.Table.from_pandas(frame, schema=pq.read_schema(f"{odd}/atm_messages.parquet"), preserve_index=False)
+    _split(table, src, "atm_messages", 3)
+    out = S.message_source_replay(spark, src, work_dir=os.path.join(scratch, "w"), max_files_per_batch=1,
+                                  late_horizon="1 day")
+    distinct = spark.read.parquet(f"{odd}/atm_messages.parquet").dropDuplicates(["topic", "partition", "offset"])
+    assert out.count() == distinct.count() == out.select("topic", "partition", "offset").distinct().count()

@@ -14,3 +14,11 @@ def test_run_folders_live_under_the_checkpoint_folder(spark):
     assert a != b
     assert a.startswith(root) and b.startswith(root)
     assert os.path.isdir(a) and os.path.isdir(b)
+
+
+def test_shuffle_partitions_for():
+    from tumblecash.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(100 << 40) == 409600
+    assert shuffle_partitions_for(1 << 30, partition_bytes=128 << 20) == 8

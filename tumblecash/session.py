@@ -17,11 +17,23 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 256 << 20, minimum: int = 8) -> int:
+    """Shuffle partitions so that each holds about ``partition_bytes`` of input.
+
+    Shuffled rows of these jobs are narrower than their input (decoded
+    fields instead of raw messages), so sizing by input bytes errs on the
+    side of partitions that fit in executor memory without spilling.
+    Adaptive execution then coalesces partitions that turn out small.
+    """
+    return max(minimum, -(-int(input_bytes) // int(partition_bytes)))
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "tumblecash",
     shuffle_partitions: int | None = None,
     with_queue_connector: bool = False,
+    max_partition_bytes: int = 256 << 20,
 ) -> SparkSession:
     """A session with UTC time, adaptive execution, RocksDB state and the UI off.
 
@@ -30,6 +42,8 @@ def build_session(
     small partitions and splits skewed join partitions at run time.
     ``with_queue_connector`` asks Spark to fetch its queue connector package,
     needed to read or write broker topics rather than folders.
+    ``max_partition_bytes`` caps the input bytes of one scan task, and the
+    same size is the adaptive target for a shuffle partition.
     """
     builder = SparkSession.builder.appName(app_name)
     if with_queue_connector:
@@ -44,6 +58,8 @@ def build_session(
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.files.maxPartitionBytes", str(int(max_partition_bytes)))
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(int(max_partition_bytes)))
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )

@@ -1,8 +1,9 @@
 """Command line: run one job over a table folder and write its result as Parquet.
 
-    spark-submit --py-files tumblecash.zip -m tumblecash JOB TABLES_DIR OUT_DIR [--window-seconds N]
+    python -m tumblecash JOB TABLES_DIR OUT_DIR [--window-seconds N] [--master URL] [--checkpoint-dir DIR]
 
-or, with PySpark installed locally, ``python -m tumblecash ...``.  The job's
+With spark-submit, ship the zipped package with ``--py-files`` and call
+``main`` from a small driver script with the same arguments.  The job's
 own outputs (published records, quarantine, checkpoints) go to a run folder
 under ``spark.checkpoint.dir``; the returned table is written to OUT_DIR.
 """

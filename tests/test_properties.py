@@ -134,3 +134,15 @@ def test_main_job_plan_stays_in_the_jvm(spark, sf001):
     assert "Python" not in plan and "ArrowEval" not in plan
     assert plan.count("from_json(") == 1
     assert plan.count("Exchange") <= 2
+
+
+def test_scans_read_only_needed_columns(spark, sf001):
+    """Column pruning and filter pushdown reach the Parquet scan."""
+    from tumblecash.plans import backfill as B
+
+    plan = B.upper_names(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<seq:bigint,name:string>" in plan
+    summaries = B.backfill_summaries(B._withdrawals(spark, sf001), 10).select("window_start", "accountNumber", "amountToWithDraw")
+    plan = summaries._jdf.queryExecution().executedPlan().toString()
+    assert "atmLocation" not in plan.split("ReadSchema:")[1].split(">")[0]
+    assert "IsNotNull(arrival_ts)" in plan

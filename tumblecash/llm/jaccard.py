@@ -196,6 +196,12 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     return sets.join(components, "set_hash", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def without_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one with the smallest id."""
+    gone = near_duplicates(docs, percent).where("component_id != doc_id").select("doc_id")
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near duplicates among all documents."""
     return near_duplicates(read_documents(spark, tables_dir))

@@ -103,6 +103,13 @@ def mix_sources(docs: DataFrame, share: float = SHARE, seed: int = 1) -> DataFra
     return pareto_copies(rows.withColumn("expected", F.least(ratio, F.lit(float(MAX_COPIES)))), seed).drop("expected")
 
 
+def mixed_documents(docs: DataFrame, share: float = SHARE, seed: int = 1) -> DataFrame:
+    """The rows of ``docs``, each as often as the mix takes it."""
+    copies = mix_sources(docs, share, seed).dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("of"), F.col("copies").cast("int").alias("times"))
+    joined = docs.join(copies.where("times > 0"), docs["doc_id"].eqNullSafe(copies["of"]))
+    return joined.select(*[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(0), F.col("times"))).alias("_copy")).drop("_copy")
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mix of all documents: each one's size, its source's size and target, and the words taken."""
     return mix_sources(read_documents(spark, tables_dir)).select(

@@ -124,9 +124,8 @@ def _cell(kind: str, span: Column) -> Column:
     return cell
 
 
-def find_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``base`` spans and ``candidates`` with their cells and whether they count as true."""
-    text = F.col("text")
+def _found(text: Column) -> Column:
+    """``base`` spans and ``candidates`` with their cells and whether they count as true."""
     base = F.concat(*[_named(k, F.filter(_spans(text, p, _NEEDS[k]), lambda s: _passes(k, s["match"]))) for k, p in BASE.items()])
 
     def proposed(known: Column) -> Column:
@@ -139,7 +138,7 @@ def find_spans(docs: DataFrame) -> DataFrame:
 
         return F.struct(known.alias("base"), F.concat(*[of(kind) for kind in GENERATORS]).alias("candidates"))
 
-    return texts(docs).select("doc_id", let(base, proposed).alias("found")).select("doc_id", "found.base", "found.candidates")
+    return let(base, proposed)
 
 
 def _codes(cell: int) -> tuple[int, ...]:
@@ -195,22 +194,20 @@ def chosen_cells(counts: dict[int, tuple[int, int]], precision: float = PRECISIO
     return chosen
 
 
-def detect_personal_data(docs: DataFrame, precision: float = PRECISION) -> DataFrame:
-    """``doc_id``, ``base`` spans and ``added`` spans (kind, start, end, score) of each document.
+def learn_cells(found: DataFrame, precision: float = PRECISION) -> dict[int, float]:
+    """Cells to redact, with their scores, from all ``found`` candidates."""
+    seen = found.select(F.explode("found.candidates").alias("c")).groupBy("c.cell")
+    rows = seen.agg(F.count_if("c.true").alias("yes"), F.count_if(~F.col("c.true")).alias("no")).collect()
+    return chosen_cells({r["cell"]: (r["yes"], r["no"]) for r in rows}, precision)
 
-    Positions count code points; the end is exclusive; ``kind`` is an index
-    into ``KINDS``.  Added spans overlap neither a base span nor each other:
-    of overlapping ones the best stays, on ties the first.  A null or empty
-    text has none.  Repeated rows give repeated results.
-    """
-    found = stage(find_spans(docs), "spans")
-    seen = found.select(F.explode("candidates").alias("c")).groupBy("c.cell").agg(F.count_if("c.true").alias("yes"), F.count_if(~F.col("c.true")).alias("no"))
-    chosen = chosen_cells({r["cell"]: (r["yes"], r["no"]) for r in seen.collect()}, precision)
+
+def _added(found: Column, chosen: dict[int, float]) -> Column:
+    """Candidates in chosen cells that overlap neither a base span nor a better candidate."""
     if not chosen:
-        return found.select("doc_id", "base", F.array().cast("array<struct<kind:int,start:int,end:int,score:double>>").alias("added"))
+        return F.array().cast("array<struct<kind:int,start:int,end:int,score:double>>")
     score = F.create_map(*[F.lit(x) for pair in chosen.items() for x in pair])
-    scored = F.transform("candidates", lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end"), F.get(F.map_values(F.map_filter(score, lambda k, _: k == c["cell"])), F.lit(0)).alias("score")))
-    free = F.filter(scored, lambda c: c["score"].isNotNull() & ~F.exists("base", lambda b: _overlap(b, c)))
+    scored = F.transform(found["candidates"], lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end"), F.try_element_at(score, c["cell"]).alias("score")))
+    free = F.filter(scored, lambda c: c["score"].isNotNull() & ~F.exists(found["base"], lambda b: _overlap(b, c)))
 
     def best(spans: Column) -> Column:
         def beaten(a: Column, b: Column) -> Column:
@@ -219,40 +216,57 @@ def detect_personal_data(docs: DataFrame, precision: float = PRECISION) -> DataF
 
         return F.filter(spans, lambda a: ~F.exists(spans, lambda b: beaten(a, b)))
 
-    return found.select("doc_id", "base", let(free, best).alias("added"))
+    return let(free, best)
+
+
+def detect_personal_data(docs: DataFrame, precision: float = PRECISION) -> DataFrame:
+    """``doc_id``, ``base`` spans and ``added`` spans (kind, start, end, score) of each document.
+
+    Positions count code points; the end is exclusive; ``kind`` is an index
+    into ``KINDS``.  Added spans overlap neither a base span nor each other:
+    of overlapping ones the best stays, on ties the first.  A null or empty
+    text has none.  Repeated rows give repeated results.
+    """
+    found = stage(texts(docs).select("doc_id", _found(F.col("text")).alias("found")), "spans")
+    return found.select("doc_id", "found.base", _added(F.col("found"), learn_cells(found, precision)).alias("added"))
+
+
+def _plain(spans: Column) -> Column:
+    return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
 
 
 def joined_spans(spans: Column) -> Column:
     """``kind:start:end`` of each span by start, then kind, comma-joined."""
     names = F.array(*[F.lit(k) for k in KINDS])
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["kind"], s["end"])))
-    return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+    return F.array_join(F.transform(F.array_sort(_plain(spans)), lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
-def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """``docs`` with each span of ``base`` and ``added`` replaced by its kind in brackets.
+def redact(docs: DataFrame, precision: float = PRECISION) -> DataFrame:
+    """``docs`` with each span of personal data in ``text`` replaced by its kind in brackets.
 
-    ``spans`` is the result of :func:`detect_personal_data` for ``docs``, with
-    unique ``doc_id``.  Of overlapping spans the first is named and the
-    others' characters go with it.
+    Of overlapping spans the first is named, and the others' characters go
+    with it.  Null texts stay null; all other columns stay as they are.
     """
+    text = F.col("text")
+    chosen = learn_cells(texts(docs).select(_found(text).alias("found")), precision)
     names = F.array(*[F.lit(f"[{k}]") for k in KINDS])
-    plain = F.transform(F.concat("base", F.transform("added", lambda s: F.struct(s["kind"], s["start"], s["end"]))), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
 
     def add(state: Column, s: Column) -> Column:
-        piece = F.substring(F.col("text"), state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
+        piece = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
         name = F.when(s["start"] >= state["at"], F.get(names, s["kind"])).otherwise("")
         return F.struct(F.greatest(s["end"], state["at"]).alias("at"), F.concat(state["out"], piece, name).alias("out"))
 
-    state = F.aggregate(F.array_sort(plain), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add)
-    clean = let(state, lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.char_length("text"))))
-    marked = docs.join(spans.where((F.size("base") > 0) | (F.size("added") > 0)).select("doc_id", "base", "added"), "doc_id", "left")
-    return marked.withColumn("text", F.when(F.col("base").isNotNull(), clean).otherwise(F.col("text"))).select(docs.columns)
+    def replaced(spans: Column) -> Column:
+        state = F.aggregate(F.array_sort(spans), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add)
+        return F.when(F.size(spans) == 0, text).otherwise(let(state, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text)))))
+
+    spans = let(_found(text), lambda found: F.concat(_plain(found["base"]), _plain(_added(found, chosen))))
+    return docs.withColumn("text", F.when(text.isNotNull(), let(spans, replaced)))
 
 
 def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of the strict kinds, a digest of the strict spans, and all spans of every document."""
     found = detect_personal_data(read_documents(spark, tables_dir))
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
-    everything = F.concat("base", F.transform("added", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))))
+    everything = F.concat(_plain(F.col("base")), _plain(F.col("added")))
     return found.select("doc_id", *[count(k) for k in BASE], F.sha2(joined_spans(F.col("base")), 256).alias("base_sha256"), joined_spans(everything).alias("spans"))

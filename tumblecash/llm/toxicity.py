@@ -21,6 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tumblecash.llm.common import read_documents, texts
 from tumblecash.session import ship_package
@@ -147,29 +148,32 @@ def fit_from_labels(docs: DataFrame, labels: DataFrame, per_label: int = 4000, l
     return fit([(r["text"], r["toxic"]) for r in rows])
 
 
-def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of each row.
+def with_toxicity(docs: DataFrame, model: Model, name: str = "toxicity") -> DataFrame:
+    """All columns of ``docs`` and ``name``, the score (0 to 1) of column ``text``.
 
-    A null text counts as empty; an empty text gets the score of a text
-    without any toxic window.  Equal texts get equal scores.
+    A column called ``name`` is replaced.  A null text counts as empty; an
+    empty text gets the score of a text without any toxic window.  Equal
+    texts get equal scores.
     """
     import pyarrow as pa
 
+    docs = docs.drop(name)
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(model.toxic, model.ordinary)
         for batch in batches:
-            x = np.array([scorer.features(t.as_py()) for t in batch.column("text")]).reshape(-1, len(model.center))
+            x = np.array([scorer.features(t.as_py() or "") for t in batch.column("text")]).reshape(-1, len(model.center))
             odds = (x - np.array(model.center)) / np.array(model.scale) @ np.array(model.weights) + model.bias
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "score": pa.array(1 / (1 + np.exp(-np.clip(odds, -30, 30))))})
+            score = pa.array(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
+            yield pa.RecordBatch.from_arrays([*batch.columns, score], names=[*batch.schema.names, name])
 
-    return texts(docs).mapInArrow(run, "doc_id long, score double")
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(name, DoubleType())]))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document; ``predicted`` is 1 from a score of 0.5."""
     docs = read_documents(spark, tables_dir)
     model = fit_from_labels(docs, spark.read.parquet(table_path(tables_dir, "labels")))
-    scored = score_toxicity(docs, model)
+    scored = with_toxicity(texts(docs), model, "score")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

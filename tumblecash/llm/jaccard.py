@@ -13,16 +13,18 @@ differ in how they arrange the others.
    groups of copies without listing their pairs.
 3. Candidates that are still in different groups after that are all compared.
 
-A comparison intersects the prefixes under the other orders first and the
-whole sets last.  Components of the links follow by passing on smallest ids.
+Pairs whose sizes or numbers of shared prefix shingles rule a link out are
+dropped before any text is fetched.  A comparison intersects the prefixes
+under the other orders first and the whole sets last.  Components of the links follow by passing on smallest ids.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tumblecash.llm.common import read_documents, stage, texts
@@ -36,34 +38,59 @@ ORDERS = (0, 0x5851F42D4C957F2D, 0x14057B7EF767814F)
 TOGETHER = 64
 
 
-def shingle_classes(docs: DataFrame) -> np.ndarray:
-    """How frequent the shingles of each hash cell are: 0, or a power of two above the usual.
+def _survey(docs: DataFrame) -> DataFrame:
+    """Two kinds of rows from one pass over the texts.
 
-    Counts the shingles of all documents in ``CELLS`` cells.  The result has
-    one byte for each cell, whatever the input's size.
+    For each document ``doc_id, n_shingles, set_hash`` (null for an empty
+    set); for each task ``part, counts``, its shingles counted in ``CELLS``
+    cells, compressed.
     """
     import pyarrow as pa
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ("doc_id", "n_shingles", "set_hash", "part")
+
+    def table(*columns: list) -> pa.RecordBatch:
+        arrays = [pa.array(c, pa.int64()) for c in columns[:4]] + [pa.array(columns[4], pa.binary())]
+        return pa.RecordBatch.from_arrays(arrays, names=[*names, "counts"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, shingler = np.zeros(CELLS, dtype=np.int64), Shingler()
         for batch in batches:
-            waiting = [s & np.uint64(CELLS - 1) for s in shingler.sets(batch.column("text").to_pylist())]
-            if waiting:
-                cells += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=CELLS)
+            sizes, hashes, waiting = [], [], [np.zeros(0, dtype=np.int64)]
+            for s in shingler.sets(batch.column("text").to_pylist()):
+                whole = mix(mix(s).sum(dtype=np.uint64, keepdims=True) ^ np.uint64(len(s)))[0]
+                sizes.append(len(s))
+                hashes.append(int(whole.astype(np.int64)) if len(s) else None)
+                waiting.append((s & np.uint64(CELLS - 1)).astype(np.int64))
+            cells += np.bincount(np.concatenate(waiting), minlength=CELLS)
+            nothing = [None] * len(sizes)
+            yield table(batch.column("doc_id").to_pylist(), sizes, hashes, nothing, nothing)
         if cells.any():
-            counts = [c.astype("<u4").tobytes() for c in np.split(cells, PARTS)]
-            yield pa.RecordBatch.from_pydict({"part": pa.array(range(PARTS), pa.int32()), "counts": pa.array(counts, pa.binary())})
+            counts = [zlib.compress(c.astype("<u4").reshape(-1, 1).view(np.uint8).T.tobytes(), 1) for c in np.split(cells, PARTS)]
+            nothing = [None] * PARTS
+            yield table(nothing, nothing, nothing, list(range(PARTS)), counts)
+
+    return texts(docs).mapInArrow(run, "doc_id long, n_shingles long, set_hash long, part long, counts binary")
+
+
+def shingle_classes(survey: DataFrame) -> np.ndarray:
+    """How frequent the shingles of each hash cell are: 0, or a power of two above the usual.
+
+    The result has one byte for each of ``CELLS`` cells, whatever the input's
+    size.
+    """
+    import pyarrow as pa
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts"), strict=True):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_py(), dtype="<u4").astype(np.int64)
+                own = np.frombuffer(zlib.decompress(counts.as_py()), dtype=np.uint8).reshape(4, -1)
+                sums[part] = sums.get(part, 0) + np.ascontiguousarray(own.T).view("<u4").reshape(-1).astype(np.int64)
         if sums:
-            yield pa.RecordBatch.from_pydict({"part": pa.array(list(sums), pa.int32()), "counts": pa.array([c.astype("<i8").tobytes() for c in sums.values()], pa.binary())})
+            yield pa.RecordBatch.from_pydict({"part": pa.array(list(sums), pa.int64()), "counts": pa.array([c.astype("<i8").tobytes() for c in sums.values()], pa.binary())})
 
-    counted = texts(docs).select("text").mapInArrow(count, "part int, counts binary")
-    rows = counted.repartition("part").mapInArrow(add, "part int, counts binary").collect()
+    rows = survey.where("part is not null").select("part", "counts").repartition("part").mapInArrow(add, "part long, counts binary").collect()
     cells = np.zeros((PARTS, CELLS // PARTS), dtype=np.int64)
     for row in rows:
         cells[row["part"]] = np.frombuffer(row["counts"], dtype="<i8")
@@ -92,29 +119,22 @@ def linked(a: np.ndarray, b: np.ndarray, percent: int = PERCENT) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
-def _signatures(docs: DataFrame, classes, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, set_hash, tokens``: the prefix under the first order; null hash for empty sets."""
+def _prefix_tokens(docs: DataFrame, classes, percent: int) -> DataFrame:
+    """``doc_id, token`` for each shingle of a document's prefix under the first order."""
     import pyarrow as pa
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
-            sizes, hashes, tokens = [], [], []
-            for s in shingler.sets(batch.column("text").to_pylist()):
-                sizes.append(len(s))
-                whole = mix(mix(s).sum(dtype=np.uint64, keepdims=True) ^ np.uint64(len(s)))[0]
-                hashes.append(int(whole.astype(np.int64)) if len(s) else None)
-                tokens.append(prefix(s, classes.value, ORDERS[0], percent).astype(np.int64) if len(s) else [])
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "n_shingles": pa.array(sizes, pa.int64()),
-                "set_hash": pa.array(hashes, pa.int64()), "tokens": pa.array(tokens, pa.list_(pa.int64())),
-            })
+            sets = shingler.sets(batch.column("text").to_pylist())
+            tokens = [prefix(s, classes.value, ORDERS[0], percent).astype(np.int64) if len(s) else [] for s in sets]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "tokens": pa.array(tokens, pa.list_(pa.int64()))})
 
-    return texts(docs).mapInArrow(run, "doc_id long, n_shingles long, set_hash long, tokens array<long>")
+    return texts(docs).mapInArrow(run, "doc_id long, tokens array<long>").select("doc_id", F.explode("tokens").alias("token"))
 
 
-def _compare(pairs: DataFrame, sources: DataFrame, classes, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) of ids that are linked; ``sources`` has ``id`` and ``text``.
+def _compare(pairs: DataFrame, docs: DataFrame, classes, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) of ids that are linked.
 
     Texts meet in groups of about ``TOGETHER``: one *a* with some of its *b*.
     """
@@ -124,7 +144,7 @@ def _compare(pairs: DataFrame, sources: DataFrame, classes, percent: int) -> Dat
     groups = pairs.groupBy("a").agg(F.ceil(F.count("*") / TOGETHER).alias("groups"))
     dealt = pairs.join(groups, "a").select("a", "b", F.pmod(F.xxhash64("b"), "groups").alias("group"))
     firsts = groups.select("a", F.col("a").alias("b"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("group"))
-    members = dealt.unionByName(firsts).join(sources.withColumnRenamed("id", "b"), "b")
+    members = dealt.unionByName(firsts).join(texts(docs).withColumnRenamed("doc_id", "b"), "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, first, own, prefixes = Shingler(), None, None, []
@@ -160,6 +180,16 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _may_reach(shared: str, n: str, m: str, percent: int) -> Column:
+    """Whether sets of ``n`` and ``m`` shingles with ``shared`` common ones in their prefixes can be linked.
+
+    All common shingles up to the end of the shorter-reaching prefix are
+    known, so the rest of that prefix is missing in the other set.
+    """
+    most = F.ceil(F.lit(percent) * F.greatest(n, m) / 100) - 1 + F.col(shared)
+    return most * (100 + percent) >= percent * (F.col(n) + F.col(m))
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of each row.
 
@@ -170,27 +200,32 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    classes = spark.sparkContext.broadcast(shingle_classes(docs))
-    signed = _signatures(docs, classes, percent)
-    signed = stage(signed, "signatures")
-    sets = signed.select("doc_id", "n_shingles", "set_hash")
-    first = sets.where("set_hash is not null").groupBy("set_hash").agg(F.min("doc_id").alias("id"))
-    tokens = signed.join(first, (signed["doc_id"] == first["id"])).select("id", F.col("n_shingles").alias("n"), F.explode("tokens").alias("token"))
-    shared = tokens.groupBy("token").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    held = stage(tokens.join(shared, "token").select("token", "id", "n", "least"), "shared")
-    involved = held.select("id").distinct()
-    sources = stage(texts(docs).withColumnRenamed("doc_id", "id").join(involved, "id"), "sources")
-
-    stars = held.where("id != least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
-    links = stage(_compare(stars, sources, classes, percent), "links")
+    survey = stage(_survey(docs), "survey")
+    classes = spark.sparkContext.broadcast(shingle_classes(survey))
+    sets = survey.where("part is null").select("doc_id", "n_shingles", "set_hash")
+    first = sets.where("set_hash is not null").groupBy("set_hash").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"))
+    first = stage(first, "sets")
+    tokens = _prefix_tokens(docs, classes, percent)
+    repeated = tokens.groupBy("token").count().where("count > 1").select("token")
+    held = stage(tokens.join(repeated, "token").join(first, F.col("doc_id") == F.col("id")).select("token", "id", "n"), "held")
+    least = held.groupBy("token").agg(F.min(F.struct("id", "n")).alias("least"), F.max("id").alias("most")).where("least.id < most")
+    held = held.join(least.drop("most"), "token")
+    close = lambda n, m: 100 * F.least(n, m) >= percent * F.greatest(n, m)
+
+    stars = held.where((F.col("id") != F.col("least.id")) & close("n", "least.n"))
+    stars = stage(stars.select(F.col("least.id").alias("a"), F.col("id").alias("b"), F.col("least.n").alias("n"), F.col("n").alias("m")).distinct(), "stars")
+    own, others = held.select(F.col("id").alias("a"), "token"), held.select(F.col("id").alias("b"), "token")
+    counted = stars.join(own, "a").join(others, ["b", "token"]).groupBy("a", "b", "n", "m").count()
+    links = stage(_compare(counted.where(_may_reach("count", "n", "m", percent)).select("a", "b"), docs, classes, percent), "links")
     groups = connected(links)
-    placed = held.join(groups, "id", "left").select("token", "id", "n", "least", F.coalesce("component", "id").alias("component"))
-    mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    placed = held.join(groups, "id", "left").select("token", "id", "n", F.col("least.id").alias("least"), F.coalesce("component", "id").alias("component"))
+    mixed = placed.where("id != least").groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     apart = placed.where("id != least").join(mixed.select("token"), "token")
     other = apart.select("token", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("with"))
-    close = (F.col("component") != F.col("with")) & (100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
-    rest = apart.join(other, "token").where((F.col("id") < F.col("b")) & close).select(F.col("id").alias("a"), "b").distinct()
-    links = stage(links.union(_compare(rest.join(stars, ["a", "b"], "left_anti"), sources, classes, percent)), "links")
+    rest = apart.join(other, "token").where((F.col("id") < F.col("b")) & (F.col("component") != F.col("with")) & close("n", "m"))
+    rest = rest.groupBy(F.col("id").alias("a"), "b", "n", "m").count().where(_may_reach("count", "n", "m", percent))
+    rest = rest.select("a", "b").join(stars, ["a", "b"], "left_anti")
+    links = stage(links.union(_compare(rest, docs, classes, percent)), "links")
 
     components = first.join(connected(links), "id", "left").select("set_hash", F.coalesce("component", "id").alias("component_id"))
     return sets.join(components, "set_hash", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tumblecash.llm.common import read_documents, texts
+from tumblecash.llm.common import read_documents, stage, texts
 
 WORDS = 3
 SLOTS = 64
@@ -129,27 +129,25 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     return everything.select(*docs.columns, *[F.col("next")[c].alias(f"next_{c}") for c in columns])
 
 
-def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` (null becomes empty) and ``fingerprint`` of each row."""
-    return with_fingerprint(texts(docs), "text", "fingerprint")
-
-
 def fingerprint_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the fingerprint of every document takes an edit, and how it compares with another document's.
 
     The edit replaces the text's last third by as much of the next document's
     beginning.
     """
-    rows = with_next(fingerprint_documents(read_documents(spark, tables_dir)), ["text", "fingerprint"])
+    rows = with_next(texts(read_documents(spark, tables_dir)), ["doc_id", "text"])
     third = F.floor(F.col("n_chars") / 3).cast("int")
     kept = F.substring(F.col("text"), F.lit(1), (F.col("n_chars") - third).cast("int"))
-    edited = rows.withColumn("n_chars", F.char_length("text").cast("long")).withColumn(
-        "edited", F.concat(kept, F.substring(F.col("next_text"), F.lit(1), third))
+    edited = rows.withColumn("n_chars", F.char_length("text").cast("long")).select(
+        "doc_id", "n_chars", "next_doc_id", "text", F.concat(kept, F.substring(F.col("next_text"), F.lit(1), third)).alias("edited")
     )
-    return with_fingerprint(edited, "edited", "edited_fingerprint").select(
+    both = with_fingerprint(with_fingerprint(edited, "text", "fingerprint"), "edited", "edited_fingerprint")
+    done = stage(both.withColumn("edited_sha256", F.sha2("edited", 256)).drop("text", "edited"), "fingerprints")
+    other = done.select(F.col("doc_id").alias("next_doc_id"), F.col("fingerprint").alias("next_fingerprint"))
+    return done.join(other, "next_doc_id").select(
         "doc_id",
         "n_chars",
-        F.sha2("edited", 256).alias("edited_sha256"),
+        "edited_sha256",
         as_text(F.col("fingerprint")).alias("fingerprint"),
         as_text(F.col("edited_fingerprint")).alias("edited_fingerprint"),
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),

@@ -15,7 +15,7 @@ many times its size on disk, so suffixes are sorted from anchors outward:
    through the run, carrying the lengths of common prefixes along.  A string
    is repeated if it shares ``LENGTH`` bytes with a neighbour in its order.
 4. An anchor with more than ``MOST`` different runs is not sorted in one
-   place: its strings are hashed and counted one by one across the cluster.
+   place: its strings are hashed and counted across the cluster.
 
 Strings are found on the input, never on what is left of it, and do not cross
 documents.
@@ -236,25 +236,40 @@ def _sorted_repeats(contents: DataFrame) -> DataFrame:
     return ordered.mapInArrow(run, "doc_id long, first long, end long")
 
 
-def _counted_repeats(contents: DataFrame) -> DataFrame:
-    """The same for anchors with very many runs, by counting their strings one by one."""
+def _counted_repeats(contents: DataFrame, together: int = 8) -> DataFrame:
+    """The same for anchors with very many runs, by counting their strings across the cluster.
+
+    A few neighbouring strings are first counted as one piece.  Equal pieces
+    are repeated as a whole; the strings of one piece of each kind are then
+    counted one by one, for the pieces that stand alone.
+    """
     import pyarrow as pa
 
+    names = ("doc_id", "first", "single", "piece", "hashes")
+    kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.list_(pa.int64()))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs, starts, hashes, singles = [], [], [], []
+            rows: list[tuple] = []
             for doc, single, first, before, after in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "single", "first", "before", "after")), strict=True):
                 h = window_hashes(np.frombuffer(before[::-1] + after, dtype=np.uint8), LENGTH)
-                docs.append(np.full(len(h), doc))
-                starts.append(first + np.arange(len(h)))
-                singles.append(np.full(len(h), single))
-                hashes.append(h.astype(np.int64))
-            if docs:
-                yield pa.RecordBatch.from_pydict({"doc_id": np.concatenate(docs), "first": np.concatenate(starts), "single": np.concatenate(singles), "hash": np.concatenate(hashes)})
-
-    strings = contents.mapInArrow(run, "doc_id long, first long, single boolean, hash long")
-    repeated = strings.groupBy("hash").count().where("count > 1").select("hash")
-    return strings.where("single").join(repeated, "hash").select("doc_id", "first", (F.col("first") + LENGTH).alias("end"))
+                # Pieces are cut by distance from the anchor, which equal strings share.
+                cuts = np.flatnonzero((len(before) - np.arange(len(h))) % together == 0)
+                for at, part in zip([0, *cuts.tolist()], np.split(h, cuts), strict=True):
+                    if len(part):
+                        powers = np.multiply.accumulate(np.full(len(part), _FACTOR, dtype=np.uint64))
+                        piece = mix((part * powers).sum(dtype=np.uint64, keepdims=True))[0]
+                        rows.append((doc, first + at, single, int(piece.astype(np.int64)), part.astype(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=list(names))
+
+    pieces = contents.mapInArrow(run, "doc_id long, first long, single boolean, piece long, hashes array<long>")
+    counted = stage(pieces.groupBy("piece").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "single", "hashes")).alias("at")), "pieces")
+    repeated = pieces.where("single").join(counted.where("n > 1").select("piece"), "piece")
+    spans = repeated.select("doc_id", "first", (F.col("first") + F.size("hashes") - 1 + LENGTH).alias("end"))
+    strings = counted.select("n", "at.doc_id", "at.first", "at.single", F.posexplode("at.hashes").alias("i", "hash"))
+    known = strings.groupBy("hash").agg(F.count("*").alias("kinds")).where("kinds > 1").select("hash")
+    alone = strings.where("n = 1 and single").join(known, "hash").select("doc_id", (F.col("first") + F.col("i")).alias("first"))
+    return spans.unionByName(alone.withColumn("end", F.col("first") + LENGTH))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:

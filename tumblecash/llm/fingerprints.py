@@ -20,7 +20,7 @@ from tumblecash.llm.common import read_documents, stage, texts
 
 WORDS = 3
 SLOTS = 64
-GROUP = 64
+GROUP = 256
 
 _SPACE = r"[\x20\x09-\x0D]+"
 _HIGH, _LOW = ~0xFFFFFFFF, 0xFFFFFFFF
@@ -116,17 +116,17 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     first and last rows travel further.
     """
     group = F.shiftright("doc_id", GROUP.bit_length() - 1)
-    order = Window.partitionBy("group").orderBy(F.col("doc_id").desc())
-    moved = F.struct(*columns)
-    near = docs.withColumn("group", group).withColumn("next", F.lead(moved).over(order)).withColumn("place", F.row_number().over(order))
+    grouped = docs.withColumn("group", group)
+    down, up = (Window.partitionBy("group").orderBy(order) for order in (F.col("doc_id").desc(), F.col("doc_id").asc()))
+    near = grouped.select("*", *[F.lead(c).over(down).alias(f"next_{c}") for c in columns], F.lead(F.lit(1)).over(down).alias("_has_next"))
     chain = preceding(docs.select(group.alias("key")).distinct())
     top = chain.agg(F.max("key")).first()[0]
     chain = chain.select(F.col("key").alias("group"), F.coalesce("previous", F.lit(top).cast("long")).alias("previous"))
-    heads = near.where("place = 1").select(F.col("group").alias("previous"), moved.alias("head"))
-    heads = heads.join(chain, "previous").select("group", "head")
-    edges = near.where("next is null").drop("next").join(heads, "group").withColumnRenamed("head", "next")
-    everything = near.where("next is not null").unionByName(edges)
-    return everything.select(*docs.columns, *[F.col("next")[c].alias(f"next_{c}") for c in columns])
+    heads = grouped.withColumn("_place", F.row_number().over(down)).where("_place = 1")
+    heads = heads.select(F.col("group").alias("previous"), *[F.col(c).alias(f"next_{c}") for c in columns])
+    lasts = grouped.withColumn("_place", F.row_number().over(up)).where("_place = 1").drop("_place")
+    edges = lasts.join(heads.join(chain, "previous").drop("previous"), "group")
+    return near.where("_has_next is not null").drop("_has_next", "group").unionByName(edges.drop("group"))
 
 
 def fingerprint_edits(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections import defaultdict
 
 FIELDS = ("name", "accountNumber", "amountToWithDraw", "atmLocation")
@@ -23,7 +24,17 @@ def _reject_constant(name):
     raise ValueError(f"non-numeric literal {name}")
 
 
-_DECODER = json.JSONDecoder(object_pairs_hook=_Obj, parse_constant=_reject_constant)
+class _Number(float):
+    """A number that keeps its digits as written."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
+_DECODER = json.JSONDecoder(object_pairs_hook=_Obj, parse_constant=_reject_constant, parse_float=_Number, parse_int=_Number)
+_QUOTED_NUMBER = re.compile(r"\s*(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\s*")
 
 
 def _number_text(v) -> float | None:
@@ -32,10 +43,7 @@ def _number_text(v) -> float | None:
     if isinstance(v, (int, float)):
         return float(v)
     if isinstance(v, str):
-        try:
-            return float(v.strip())
-        except ValueError:
-            return None
+        return float(v.strip()) if _QUOTED_NUMBER.fullmatch(v) else None
     return None
 
 
@@ -49,11 +57,11 @@ def decode(value: bytes | None):
         return ("malformed", None, None, None, None)
     body = text.lstrip(" \t\r\n")
     try:
-        parsed, _ = _DECODER.raw_decode(body)
+        parsed, end = _DECODER.raw_decode(body)
     except ValueError:
         return ("malformed", None, None, None, None)
     if parsed is None:
-        return ("skipped_null", None, None, None, None)
+        return ("not_object" if body[end:].strip() else "skipped_null", None, None, None, None)
     if not isinstance(parsed, _Obj):
         return ("not_object", None, None, None, None)
     if any(k not in FIELDS for k, _ in parsed.pairs):
@@ -77,9 +85,7 @@ def decode(value: bytes | None):
     def text_of(v):
         if v is None or isinstance(v, str):
             return v
-        if isinstance(v, int):
-            return str(v)
-        return repr(v)
+        return v.text
 
     amount = fields.get("amountToWithDraw")
     return (

@@ -50,6 +50,13 @@ CASES = [
     (b'{"amountToWithDraw":1e400}', ("accepted", None, 0, float("inf"), None)),
     (b'{"amountToWithDraw":"x1"}', ("wrong_type",) + (None,) * 4),
     (b'{"extra":{"a":1},"name":true}', ("unknown_key",) + (None,) * 4),
+    (b'{"name":12.50}', ("accepted", "12.50", 0, 0.0, None)),
+    (b'{"name":1e3,"atmLocation":12345678901234567890123456789012345678901}', ("accepted", "1e3", 0, 0.0, "12345678901234567890123456789012345678901")),
+    (b'{"accountNumber":"5d"}', ("wrong_type",) + (None,) * 4),
+    (b'{"amountToWithDraw":"0x1p3"}', ("wrong_type",) + (None,) * 4),
+    (b'{"amountToWithDraw":"nan"}', ("wrong_type",) + (None,) * 4),
+    (b'{"amountToWithDraw":"-Infinity"}', ("accepted", None, 0, float("-inf"), None)),
+    (b"null x", ("not_object",) + (None,) * 4),
     (b'{"name":true,"accountNumber":99999999999}', ("wrong_type",) + (None,) * 4),
 ]
 

@@ -51,11 +51,6 @@ def messages(draw):
     return text.encode("utf-8")
 
 
-def _first_object(value: bytes) -> dict:
-    parsed, _ = json.JSONDecoder().raw_decode(value.decode("utf-8").lstrip())
-    return parsed
-
-
 def _same(a, b):
     if isinstance(a, float) and isinstance(b, float):
         return (math.isnan(a) and math.isnan(b)) or a == b
@@ -75,14 +70,6 @@ def test_decode_agrees_with_loop(spark, batch):
     for value, r in zip(batch, got):
         have = (r.outcome, r.name, r.accountNumber, r.amountToWithDraw, r.atmLocation)
         want = brute.decode(value)
-        if want[0] == "accepted":
-            fields = _first_object(value)
-            if any(isinstance(fields.get(f), float) for f in ("name", "atmLocation")):
-                # A fractional number in a text field: its digits may be written
-                # in another form (exponent, trailing digits), so only the
-                # numeric fields and the outcome are compared.
-                assert have[0] == want[0] and all(_same(x, y) for x, y in zip(have[2:4], want[2:4]))
-                continue
         assert all(_same(a, b) for a, b in zip(have, want)), (value, have, want)
 
 

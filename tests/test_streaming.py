@@ -239,6 +239,7 @@ def test_wall_clock_windows_close_when_quiet(spark, scratch):
         {"key": None, "value": b'{"name":"Bo","accountNumber":5,"amountToWithDraw":2.0}', "topic": "t",
          "partition": 0, "offset": 1, "timestamp": now, "timestampType": 0},
     ]
+    rows.append(rows[-1])  # landed twice
     schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()), ("partition", pa.int32()),
                         ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32())])
     pq.write_table(pa.Table.from_pylist(rows, schema), os.path.join(src, "part-0.parquet"))
@@ -246,6 +247,17 @@ def test_wall_clock_windows_close_when_quiet(spark, scratch):
                                           work_dir=os.path.join(scratch, "work"), deadline_seconds=60)
     got = [(r.accountNumber, r.amountToWithDraw, r.name) for r in out.collect()]
     assert got == [(5, 3.0, "Bo")]
+    with pytest.raises(TimeoutError):
+        wallclock.wall_clock_window_job(spark, os.path.join(scratch, "src"), window_seconds=3600,
+                                        work_dir=os.path.join(scratch, "late"), deadline_seconds=3)
+
+
+def test_streams_read_folders_by_address(spark, odd, scratch):
+    """A table folder named by an address gives the same rows as by its plain path."""
+    folder = os.path.join(scratch, "tables", "text_lines.parquet")
+    spark.read.parquet(os.path.join(odd, "text_lines.parquet")).repartition(2).write.parquet(folder)
+    plain, address = (S.upper_strings_stream(spark, f"{scheme}{scratch}/tables").count() for scheme in ("", "file://"))
+    assert plain == address == spark.read.parquet(folder).count() > 0
 
 
 def test_change_log_compaction(spark, scratch):

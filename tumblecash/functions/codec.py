@@ -63,6 +63,15 @@ def _as_text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
+# Text that counts as a number when quoted.
+_QUOTED_NUMBER = r"^\s*(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\s*$"
+
+
+def _number_as_written(message: Column, field: str) -> Column:
+    """The digits of a numeric ``field`` as they stand in the message, last one first."""
+    return F.regexp_extract(message, rf'(?s)^.*(?<!\\)"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+
+
 def decode_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``outcome`` and the four typed withdrawal fields to ``df``.
 
@@ -124,7 +133,7 @@ def decode_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
         return absent(tag) | text_kind(tag) | number(tag)
 
     def number_ok(tag: str, d: Column) -> Column:
-        return absent(tag) | ((number(tag) | text_kind(tag)) & d.isNotNull())
+        return absent(tag) | ((number(tag) | (text_kind(tag) & F.col(f"{tag}_text").rlike(_QUOTED_NUMBER))) & d.isNotNull())
 
     wrong_type = ~(
         text_ok("_n")
@@ -142,7 +151,7 @@ def decode_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
         F.when(raw.isNull() | (F.octet_length(raw) == 0), F.lit("empty"))
         .when(~F.is_valid_utf8(t) | m.isNull(), F.lit("malformed"))
         .when(corrupt & whole.isNull(), F.lit("malformed"))
-        .when(corrupt & (_kind(whole) == F.lit("VOID")), F.lit(SKIPPED_NULL))
+        .when(corrupt & (_kind(whole) == F.lit("VOID")) & t.rlike(r"^\s*null\s*$"), F.lit(SKIPPED_NULL))
         .when(corrupt, F.lit("not_object"))
         .when(F.col("_bad_key"), F.lit("unknown_key"))
         .when(wrong_type, F.lit("wrong_type"))
@@ -153,10 +162,10 @@ def decode_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
     ok = F.col("outcome") == F.lit(ACCEPTED)
     return staged.withColumns(
         {
-            "name": F.when(ok, F.col("_n_text")),
+            "name": F.when(ok, F.when(number("_n"), _number_as_written(t, "name")).otherwise(F.col("_n_text"))),
             "accountNumber": F.when(ok, F.when(absent("_a"), F.lit(0)).otherwise(acct_d.cast("int"))),
             "amountToWithDraw": F.when(ok, F.when(absent("_m"), F.lit(0.0)).otherwise(amount_d)),
-            "atmLocation": F.when(ok, F.col("_l_text")),
+            "atmLocation": F.when(ok, F.when(number("_l"), _number_as_written(t, "atmLocation")).otherwise(F.col("_l_text"))),
         }
     ).drop(*[c for c in staged.columns if c.startswith("_") and c not in df.columns])
 

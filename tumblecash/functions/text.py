@@ -1,7 +1,7 @@
 """Upper-casing of text, as Spark expressions.
 
-Spark's ``upper`` applies the full Unicode uppercase mapping with no
-language-specific rules: one character may become several (``ß`` to
+Text is upper-cased under Spark's ``UNICODE`` collation, which applies the
+full Unicode uppercase mapping whatever the JVM's language: one character may become several (``ß`` to
 ``SS``, ``ﬁ`` to ``FI``), ``ı`` and ``i`` give ``I``, final sigma gives
 ``Σ``, title-case digraphs give their capital form, and characters with no
 uppercase form (digits, CJK, emoji, combining marks) stay in place.  Nothing
@@ -17,4 +17,5 @@ from pyspark.sql import functions as F
 
 def upper_text(col: Column | str) -> Column:
     """Full Unicode upper case of a string column; null stays null."""
-    return F.upper(F.col(col) if isinstance(col, str) else col)
+    text = F.col(col) if isinstance(col, str) else col
+    return F.upper(F.collate(text, "UNICODE")).cast("string")

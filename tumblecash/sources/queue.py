@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tumblecash.schema import BOOTSTRAP_SERVERS, CONSUMER_GROUP, INPUT_TOPIC, OUTPUT_TOPIC, QUEUE_RECORD
+from tumblecash.sources import fs
 
 
 @dataclass(frozen=True)
@@ -68,9 +69,9 @@ def _load_broker(reader):
         raise
 
 
-def _folder_and_glob(path: str) -> tuple[str, str | None]:
+def _folder_and_glob(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A streaming file source reads a folder; one file becomes folder + glob."""
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if path.endswith(".parquet") and not fs.is_dir(spark, path):
         return os.path.dirname(path) or ".", os.path.basename(path)
     return path, None
 
@@ -108,7 +109,7 @@ def read_queue_stream(
     if starting not in ("earliest", "latest"):
         raise ValueError("starting must be 'earliest' or 'latest'")
     if source.is_folder:
-        folder, glob = _folder_and_glob(source.path)
+        folder, glob = _folder_and_glob(spark, source.path)
         reader = spark.readStream.schema(QUEUE_RECORD)
         if glob:
             reader = reader.option("pathGlobFilter", glob)

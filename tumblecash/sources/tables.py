@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tumblecash.schema import DAILY_SUMMARY, TEXT_LINE, TIMED_WITHDRAWAL
+from tumblecash.sources import fs
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -29,7 +30,7 @@ def read_table_stream(
 ) -> DataFrame:
     """A Parquet table as a stream; a single file is read as its folder plus a name filter."""
     reader = spark.readStream.schema(schema)
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if path.endswith(".parquet") and not fs.is_dir(spark, path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path) or "."
     if max_files_per_batch:

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import os
 import time
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,10 +52,10 @@ def start_wall_clock_windows(
     """Start the processing-time windowing query; summaries go to ``out_dir``.
 
     Invalid messages are left out, or with ``strict`` stop the query with an
-    error.  Within one window the last record is the last read: by read
+    error.  A record that landed twice counts once.  Within one window the last record is the last read: by read
     time, then partition and offset.
     """
-    records = read_queue_stream(spark, source, starting=starting)
+    records = read_queue_stream(spark, source, starting=starting).dropDuplicates(["topic", "partition", "offset"])
     decoded = decode_messages(records)
     if strict:
         decoded = require_valid(decoded)
@@ -106,14 +107,15 @@ def wall_clock_window_job(
     window_seconds: int = WINDOW_SECONDS,
     source: QueueEndpoint | None = None,
     work_dir: str | None = None,
-    deadline_seconds: float = 300.0,
+    deadline_seconds: float = 3600.0,
     strict: bool = False,
 ) -> DataFrame:
     """Run the processing-time job over the landed records until every window has closed.
 
     The records present are read from the earliest one, windowed by the
-    clock, and the query is stopped once the input is drained and the last
-    window holding a record has been emitted (or at the deadline).
+    clock, and the query is stopped once the last window holding a record has
+    been emitted.  If that takes longer than ``deadline_seconds``, the job
+    fails rather than return part of the windows.
     """
     work_dir = work_dir or new_run_dir(spark, "wall_clock_window_job")
     source = source or input_endpoint(path=table_path(tables_dir, MESSAGES))
@@ -130,24 +132,26 @@ def wall_clock_window_job(
     return spark.read.parquet(out_dir)
 
 
+def _seconds(iso_time: str) -> float:
+    return datetime.fromisoformat(iso_time.replace("Z", "+00:00")).timestamp()
+
+
 def _wait_until_closed(query: StreamingQuery, window_seconds: int, deadline_seconds: float) -> None:
-    """Wait until no record arrived for two window lengths after the last one."""
+    """Wait for a committed batch without records whose watermark has passed the last record's window."""
     start = time.time()
-    last_data = None
-    seen = set()
-    while time.time() - start < deadline_seconds:
-        if query.exception() is not None:
-            return
+    last_end = None
+    done = -1
+    while query.exception() is None:
         for progress in query.recentProgress:
-            batch = progress.get("batchId")
-            if batch in seen:
+            if progress["batchId"] <= done:
                 continue
-            seen.add(batch)
-            record_rows = sum(
-                s.get("numInputRows", 0) for s in progress.get("sources", []) if "rate" not in s.get("description", "").lower()
-            )
-            if record_rows > 0:
-                last_data = time.time()
-        if last_data is not None and time.time() - last_data > 2 * window_seconds + 2:
-            return
-        time.sleep(0.5)
+            done = progress["batchId"]
+            times = progress.get("eventTime") or {}
+            records = sum(s["numInputRows"] for s in progress["sources"] if "rate" not in s["description"].lower())
+            if records:
+                last_end = (_seconds(times["max"]) // window_seconds + 1) * window_seconds
+            elif last_end is not None and "watermark" in times and _seconds(times["watermark"]) >= last_end:
+                return
+        if time.time() - start > deadline_seconds:
+            raise TimeoutError(f"windows were still open after {deadline_seconds} s")
+        time.sleep(0.2)

@@ -106,9 +106,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = K) -> DataFrame:
     width = facts["width"] or 1
     queries = _blocks(vectors.where(is_query), QUERY_BLOCK, facts["queries"], 1)
     candidates = _blocks(vectors, CANDIDATE_BLOCK, facts["n"], 2)
-    query_blocks = max(1, -(-facts["queries"] // QUERY_BLOCK))
-    meetings = candidates.select("rows", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("block"))
-    pairs = meetings.join(queries.withColumnRenamed("rows", "queries"), "block")
+    every = lambda count, size: F.explode(F.sequence(F.lit(0), F.lit(max(1, -(-count // size)) - 1)))
+    # Both sides name the meeting by its two blocks, so each meeting can run anywhere.
+    left = queries.select(F.col("rows").alias("queries"), F.col("block").alias("own"), every(facts["n"], CANDIDATE_BLOCK).alias("theirs"))
+    right = candidates.select("rows", F.col("block").alias("theirs"), every(facts["queries"], QUERY_BLOCK).alias("own"))
+    pairs = left.join(right, ["own", "theirs"])
 
     def matrix(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         rows = column.flatten()

@@ -9,8 +9,9 @@ differ in how they arrange the others.
 
 1. Texts with equal sets count as one.
 2. Under the first order, texts that share a prefix shingle are candidates.
-   Each is first compared with one of them only, the smallest, which settles
-   groups of copies without listing their pairs.
+   Each is first compared with one of them only, the one that has most in
+   common with others.  In a group of edited copies that is the least edited
+   one, so most of the group is settled without listing its pairs.
 3. Candidates that are still in different groups after that are all compared.
 
 Pairs whose sizes or numbers of shared prefix shingles rule a link out are
@@ -24,7 +25,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tumblecash.llm.common import read_documents, stage, texts
@@ -36,6 +37,8 @@ CELLS = 1 << 22
 PARTS = 64
 ORDERS = (0, 0x5851F42D4C957F2D, 0x14057B7EF767814F)
 TOGETHER = 64
+# Ids sent to every executor at most, some 100 MB there.
+FEW_IDS = 4_000_000
 
 
 def _survey(docs: DataFrame) -> DataFrame:
@@ -133,6 +136,12 @@ def _prefix_tokens(docs: DataFrame, classes, percent: int) -> DataFrame:
     return texts(docs).mapInArrow(run, "doc_id long, tokens array<long>").select("doc_id", F.explode("tokens").alias("token"))
 
 
+def _texts_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Texts of ``docs``, without those in no pair if the ids in pairs are few enough to tell before any shuffle."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    return texts(docs).join(F.broadcast(ids), "doc_id", "left_semi") if ids.count() <= FEW_IDS else texts(docs)
+
+
 def _compare(pairs: DataFrame, docs: DataFrame, classes, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) of ids that are linked.
 
@@ -144,7 +153,7 @@ def _compare(pairs: DataFrame, docs: DataFrame, classes, percent: int) -> DataFr
     groups = pairs.groupBy("a").agg(F.ceil(F.count("*") / TOGETHER).alias("groups"))
     dealt = pairs.join(groups, "a").select("a", "b", F.pmod(F.xxhash64("b"), "groups").alias("group"))
     firsts = groups.select("a", F.col("a").alias("b"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("group"))
-    members = dealt.unionByName(firsts).join(texts(docs).withColumnRenamed("doc_id", "b"), "b")
+    members = dealt.unionByName(firsts).join(_texts_of(pairs, docs).withColumnRenamed("doc_id", "b"), "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, first, own, prefixes = Shingler(), None, None, []
@@ -208,23 +217,27 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     tokens = _prefix_tokens(docs, classes, percent)
     repeated = tokens.groupBy("token").count().where("count > 1").select("token")
     held = stage(tokens.join(repeated, "token").join(first, F.col("doc_id") == F.col("id")).select("token", "id", "n"), "held")
-    least = held.groupBy("token").agg(F.min(F.struct("id", "n")).alias("least"), F.max("id").alias("most")).where("least.id < most")
-    held = held.join(least.drop("most"), "token")
+    several = held.groupBy("token").count().where("count > 1").select("token")
+    common = F.count("*").over(Window.partitionBy("id")) / F.col("n")
+    held = stage(held.join(several, "token").withColumn("common", common), "held")
+    hubs = held.groupBy("token").agg(F.min(F.struct(-F.col("common"), "id", "n")).alias("hub"))
+    held = held.join(hubs, "token").drop("common")
     close = lambda n, m: 100 * F.least(n, m) >= percent * F.greatest(n, m)
 
-    stars = held.where((F.col("id") != F.col("least.id")) & close("n", "least.n"))
-    stars = stage(stars.select(F.col("least.id").alias("a"), F.col("id").alias("b"), F.col("least.n").alias("n"), F.col("n").alias("m")).distinct(), "stars")
+    stars = held.where((F.col("id") != F.col("hub.id")) & close("n", "hub.n"))
+    stars = stage(stars.select(F.col("hub.id").alias("a"), F.col("id").alias("b"), F.col("hub.n").alias("n"), F.col("n").alias("m")).distinct(), "stars")
     own, others = held.select(F.col("id").alias("a"), "token"), held.select(F.col("id").alias("b"), "token")
     counted = stars.join(own, "a").join(others, ["b", "token"]).groupBy("a", "b", "n", "m").count()
     links = stage(_compare(counted.where(_may_reach("count", "n", "m", percent)).select("a", "b"), docs, classes, percent), "links")
     groups = connected(links)
-    placed = held.join(groups, "id", "left").select("token", "id", "n", F.col("least.id").alias("least"), F.coalesce("component", "id").alias("component"))
-    mixed = placed.where("id != least").groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = placed.where("id != least").join(mixed.select("token"), "token")
+    placed = held.join(groups, "id", "left").select("token", "id", "n", F.col("hub.id").alias("hub"), F.coalesce("component", "id").alias("component"))
+    mixed = placed.where("id != hub").groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = placed.where("id != hub").join(mixed.select("token"), "token")
     other = apart.select("token", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("with"))
     rest = apart.join(other, "token").where((F.col("id") < F.col("b")) & (F.col("component") != F.col("with")) & close("n", "m"))
     rest = rest.groupBy(F.col("id").alias("a"), "b", "n", "m").count().where(_may_reach("count", "n", "m", percent))
-    rest = rest.select("a", "b").join(stars, ["a", "b"], "left_anti")
+    done = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    rest = rest.select("a", "b").join(done, ["a", "b"], "left_anti")
     links = stage(links.union(_compare(rest, docs, classes, percent)), "links")
 
     components = first.join(connected(links), "id", "left").select("set_hash", F.coalesce("component", "id").alias("component_id"))

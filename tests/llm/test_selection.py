@@ -56,6 +56,26 @@ def test_redaction_keeps_everything_else(spark):
     assert [r["text"] for r in got.orderBy("doc_id").collect()] == [None, "plain text", "é mail [email] or call [phone] now"]
 
 
+def test_loose_forms_go_whatever_else_the_corpus_holds(spark):
+    """The numbers and addresses are made up."""
+    loose = {
+        "ring (555) 010-9999 now": "ring [number] now", "or 555-010-9999.": "or [number].", "call me at 5550109999": "call me at [number]",
+        "Tél. 01 23 45 67 89": "Tél. [number]", "has 078-05-1120 as id": "has [number] as id", "SSN: 078051120": "SSN: [number]", "call on 2024-01-15": "call on 2024-01-15",
+        "write a.b [at] example [dot] com": "write [contact]",
+    }
+    orders = [f"order {10**9 + 7919 * i} of the hotel 2024-01-15" for i in range(300)]
+    for others in ([], orders):
+        got = [r["text"] for r in pii.redact(_docs(spark, [*loose, *others])).orderBy("doc_id").collect()]
+        assert got[: len(loose)] == list(loose.values())
+    assert got[len(loose) :] == orders
+
+
+def test_each_generator_has_its_own_threshold():
+    number, secret = 0, 2 * pii.CELLS // 3
+    assert set(pii.chosen_cells({number: (10, 1000), secret: (95, 5)})) == {secret}
+    assert set(pii.chosen_cells({number: (50, 50), secret: (9500, 5)})) == {secret}
+
+
 def test_toxic_texts_are_told_apart(spark):
     """Made-up texts; invented words stand for insults."""
     rng = random.Random(2)

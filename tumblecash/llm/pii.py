@@ -7,10 +7,13 @@ with an at sign, any long mix of letters and digits.  Boosted trees decide on
 these from format and context features.
 
 The trees learn from the corpus itself: a candidate counts as true if it
-overlaps a strict match or is assigned to a name such as ``token``.  All
-features are small codes, so every candidate of the corpus is counted in one
-of ``CELLS`` cells; the trees are fitted to these counts.  The threshold is
-the lowest score at which the chosen candidates reach ``PRECISION``.
+overlaps a strict match, is grouped as telephone or identity numbers are,
+follows a word such as ``call`` or ``ssn``, spells out an address, or is
+assigned to a name such as ``token``.  These are always personal data, whatever
+else the corpus holds; the trees decide on the others.  All features are small
+codes, so every candidate of the corpus is counted in one of ``CELLS`` cells;
+the trees are fitted to these counts.  Each generator has its own threshold:
+the lowest score at which its chosen candidates reach ``PRECISION``.
 
 Everything per document is a column expression; nothing but the cell counts
 reaches the driver.
@@ -19,6 +22,8 @@ reaches the driver.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +56,22 @@ _GENERATOR_NEEDS = {"number": r"[0-9][\x20().-]{0,2}[0-9]", "contact": r"@|[(\[]
 KINDS = (*BASE, *GENERATORS)
 _SECRET_NAME = r"(?i)(?:token|secret|password|passwd|api[_-]?key)[\"']?\s*[:=]\s*[\"']?$"
 _CONTEXT = r"(?i)(?:tel|phone|call|fax|mobile|card|visa|account|iban|ssn|mail|contact|ip|host|token|secret|password|key)\W*$"
+# Numbers grouped as telephone numbers (3-3-4, or pairs after a zero) or identity numbers (3-2-4) are.
+_GROUPED = (
+    r"\([0-9]{3}\)[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}(?![0-9])"
+    r"|(?<![0-9.-])(?:1[.-])?[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}(?![.-]?[0-9])"
+    r"|^(?:1\x20)?[0-9]{3}\x20[0-9]{3}[\x20-][0-9]{4}$"
+    r"|^0[0-9](?:[\x20.-][0-9]{2}){4}$"
+    r"|(?<![0-9.-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![.-]?[0-9])"
+)
+# Words that announce a number, at most two words before it, and how many digits it has then.
+_ANNOUNCED = {
+    r"t[eé]l|t[eé]l[eé](?:phone|fono|fon)|phone|call|fax|mobile|cell|appele[rz]|anruf|handy|m[oó]vil|llam[ae]": (7, 15),
+    r"ssn|social\x20security|passport|iban|account|tax\x20id": (9, 34),
+    r"card|visa|mastercard|amex": (13, 19),
+}
+_DATE = r"^(?:(?:19|20)[0-9]{2}[.-][0-9]{2}[.-][0-9]{2}|[0-9]{2}[.-][0-9]{2}[.-](?:19|20)[0-9]{2})(?![0-9])"
+_SPELLED_OUT = r"[(\[]at[)\]].*(?:\.|[(\[]dot[)\]])"
 # Features of a candidate: name and number of codes.
 FEATURES = (("kind", 3), ("digits", 8), ("separators", 4), ("opening", 3), ("context", 2), ("letters", 2))
 CELLS = math.prod(n for _, n in FEATURES)
@@ -72,7 +93,7 @@ def _spans(text: Column, pattern: str, needs: str) -> Column:
     def add(state: Column, pair: Column) -> Column:
         begin = state["at"] + F.char_length(pair["before"])
         end = begin + F.char_length(pair["match"])
-        span = F.struct(begin.alias("start"), end.alias("end"), pair["match"].alias("match"), F.right(pair["before"], F.lit(24)).alias("before"))
+        span = F.struct(begin.alias("start"), end.alias("end"), pair["match"].alias("match"), F.right(pair["before"], F.lit(40)).alias("before"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
     found = F.aggregate(F.filter(pairs, lambda p: p["match"].isNotNull()), start, add)["spans"]
@@ -124,6 +145,18 @@ def _cell(kind: str, span: Column) -> Column:
     return cell
 
 
+def _loosely_true(kind: str, span: Column) -> Column:
+    """Whether form or context show a candidate to be personal data without a strict match."""
+    match, before = span["match"], span["before"]
+    if kind == "secret":
+        return before.rlike(_SECRET_NAME)
+    if kind == "contact":
+        return match.rlike(_SPELLED_OUT)
+    digits = F.char_length(F.regexp_replace(match, "[^0-9]", ""))
+    announced = [digits.between(*sizes) & before.rlike(rf"(?i)(?<![\p{{L}}0-9])(?:{words})[^\p{{L}}0-9]+(?:\p{{L}}+[^\p{{L}}0-9]+){{0,2}}$") for words, sizes in _ANNOUNCED.items()]
+    return match.rlike(_GROUPED) | (reduce(or_, announced) & ~match.rlike(_DATE))
+
+
 def _found(text: Column) -> Column:
     """``base`` spans and ``candidates`` with their cells and whether they count as true."""
     base = F.concat(*[_named(k, F.filter(_spans(text, p, _NEEDS[k]), lambda s: _passes(k, s["match"]))) for k, p in BASE.items()])
@@ -131,7 +164,7 @@ def _found(text: Column) -> Column:
     def proposed(known: Column) -> Column:
         def of(kind: str) -> Column:
             def candidate(s: Column) -> Column:
-                true = F.exists(known, lambda b: _overlap(b, s)) | (F.lit(kind == "secret") & s["before"].rlike(_SECRET_NAME))
+                true = F.exists(known, lambda b: _overlap(b, s)) | _loosely_true(kind, s)
                 return F.struct(F.lit(KINDS.index(kind)).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), _cell(kind, s).alias("cell"), true.alias("true"))
 
             return F.transform(_spans(text, GENERATORS[kind], _GENERATOR_NEEDS[kind]), candidate)
@@ -181,16 +214,17 @@ def boost(counts: dict[int, tuple[int, int]], rounds: int = ROUNDS, rate: float
 
 
 def chosen_cells(counts: dict[int, tuple[int, int]], precision: float = PRECISION) -> dict[int, float]:
-    """Cells whose score reaches the lowest threshold with ``precision`` among the candidates above it."""
+    """Cells whose score reaches their generator's lowest threshold with ``precision`` among its candidates above it."""
     scores = boost(counts) if counts else {}
     chosen: dict[int, float] = {}
-    kept: dict[int, float] = {}
-    yes = total = 0
-    for c in sorted(scores, key=lambda c: (-scores[c], c)):
-        kept[c] = scores[c]
-        yes, total = yes + counts[c][0], total + sum(counts[c])
-        if yes >= precision * total:
-            chosen = dict(kept)
+    for kind in range(len(GENERATORS)):
+        kept: dict[int, float] = {}
+        yes = total = 0
+        for c in sorted((c for c in scores if _codes(c)[0] == kind), key=lambda c: (-scores[c], c)):
+            kept[c] = scores[c]
+            yes, total = yes + counts[c][0], total + sum(counts[c])
+            if yes >= precision * total:
+                chosen |= kept
     return chosen
 
 
@@ -202,11 +236,10 @@ def learn_cells(found: DataFrame, precision: float = PRECISION) -> dict[int, flo
 
 
 def _added(found: Column, chosen: dict[int, float]) -> Column:
-    """Candidates in chosen cells that overlap neither a base span nor a better candidate."""
-    if not chosen:
-        return F.array().cast("array<struct<kind:int,start:int,end:int,score:double>>")
-    score = F.create_map(*[F.lit(x) for pair in chosen.items() for x in pair])
-    scored = F.transform(found["candidates"], lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end"), F.try_element_at(score, c["cell"]).alias("score")))
+    """Candidates that are true or in chosen cells, and overlap neither a base span nor a better candidate."""
+    scores = F.create_map(*[F.lit(x) for pair in chosen.items() for x in pair]) if chosen else F.lit(None).cast("map<int,double>")
+    score = lambda c: F.when(c["true"], 1.0).otherwise(F.try_element_at(scores, c["cell"]))
+    scored = F.transform(found["candidates"], lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end"), score(c).alias("score")))
     free = F.filter(scored, lambda c: c["score"].isNotNull() & ~F.exists(found["base"], lambda b: _overlap(b, c)))
 
     def best(spans: Column) -> Column:

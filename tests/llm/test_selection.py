@@ -29,6 +29,17 @@ def test_license_phrases_and_notices(spark):
     assert not got[6]["notices"]
 
 
+def test_notices_are_found_across_lines_but_not_scattered(spark):
+    notice = "redistribution and use in source and binary forms with or without modification are permitted"
+    words = notice.split()
+    texts = [
+        "x " * 50 + "\n# " + "\n#\n# ".join(" ".join(words[i : i + 3]) for i in range(0, len(words), 3)) + "\n" + "y " * 50,
+        " ".join(w + " x" * 9 for w in words), "\n\n".join(words), " ".join(words[:11]),
+    ]
+    got = licenses.scan_licenses(_docs(spark, texts)).orderBy("doc_id").collect()
+    assert [[(n["label"], n["share"]) for n in r["notices"]] for r in got] == [[("bsd", 1.0)], [], [("bsd", 1.0)], []]
+
+
 def test_strict_spans_match_plain_patterns(spark):
     """The addresses and numbers are made up."""
     plain = {

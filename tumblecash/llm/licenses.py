@@ -3,14 +3,15 @@
 Two things are found in each text:
 
 * exact phrases (``PHRASES``), wherever their words stand consecutively;
-* blocks of text that hold at least ``CONTAINMENT`` of a notice's words in
-  any order (``NOTICES``), so reworded or wrapped notices count as well.
+* blocks of consecutive words that hold at least ``CONTAINMENT`` of a notice's
+  words in any order (``NOTICES``), so reworded notices count as well.  A block
+  is ``STRETCH`` times as long as the notice.  Line breaks play no part, so a
+  notice may be wrapped over any number of lines.
 
 The second is a similarity join of text blocks with the notices.  Words are
 ordered by how many documents of the corpus hold them, rarest first.  A block
 that contains enough of a notice must hold one of the notice's few rarest
-words (prefix filter), must have enough words (length filter), and enough
-shared words must be left after the first shared one (positional filter).
+words (prefix filter), and enough of its words must stand around that one.
 Only the blocks that pass are compared in full, so the result is exact.
 
 The notices are a fixed short list, so they travel inside the plan; nothing
@@ -52,6 +53,7 @@ NOTICES = {
 }
 
 CONTAINMENT = 0.9
+STRETCH = 2
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -96,38 +98,36 @@ def _phrase_places(words: Column) -> Column:
     return F.concat(*[F.coalesce(f, none) for f in found])
 
 
-def _notice_matches(text: Column, order: dict[str, int], notices: dict[str, str], containment: float) -> Column:
-    """One (label, share) for each notice and block whose shared words reach ``containment``."""
-    rank = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
-    vocabulary = _strings(list(order))
-    need = {n: math.ceil(containment * len(set(n.split()))) for n in notices}
-    ranks = {n: sorted(order[w] for w in set(n.split())) for n in notices}
-    rarest = sorted({r for n in notices for r in ranks[n][: len(ranks[n]) - need[n] + 1]})
-    words = [w for w, r in order.items() if r in rarest]
-    may_match = r"(?i)(?<![a-z0-9])(?:" + "|".join(sorted(words)) + r")(?![a-z0-9])"
-
-    def matches(held: Column) -> Column:
-        each = []
-        for notice, label in notices.items():
-            own = F.array(*[F.lit(r) for r in ranks[notice]])
-            prefix = F.array(*[F.lit(r) for r in ranks[notice][: len(ranks[notice]) - need[notice] + 1]])
-            passes = (F.size(held) >= need[notice]) & F.arrays_overlap(
-                F.slice(held, 1, F.greatest(F.size(held) - need[notice] + 1, F.lit(0))), prefix
-            )
-            shared = F.when(passes, F.size(F.array_intersect(held, own))).otherwise(0)
-            each.append(F.struct(F.lit(label).alias("label"), (shared / F.lit(float(len(ranks[notice])))).alias("share"), (shared >= need[notice]).alias("met")))
-        return F.filter(F.array(*each), lambda m: m["met"])
-
-    def held_words(block: Column) -> Column:
-        return F.array_sort(F.transform(F.array_intersect(words_of(block), vocabulary), lambda w: F.element_at(rank, w)))
-
-    def blocks(lines: Column) -> Column:
-        pairs = F.transform(lines, lambda line, i: F.concat_ws(" ", line, F.get(lines, i + 1)))
-        return F.filter(pairs, lambda block: block.rlike(may_match))
-
-    found = F.flatten(F.transform(let(F.split(text, r"\n"), blocks), lambda block: let(held_words(block), matches)))
-    none = F.array().cast("array<struct<label:string,share:double,met:boolean>>")
-    return F.coalesce(F.when(text.rlike(may_match), found), none)
+def _notice_matches(text: Column, words: Column, order: dict[str, int], notices: dict[str, str], containment: float) -> Column:
+    """One (label, share) for each notice of which a block holds ``containment``; the share is the best block's."""
+    own = {n: sorted(set(n.split()), key=order.__getitem__) for n in notices}
+    need = {n: math.ceil(containment * len(own[n])) for n in notices}
+    prefix = {n: own[n][: len(own[n]) - need[n] + 1] for n in notices}
+    rarest = sorted({w for words in prefix.values() for w in words})
+    may_match = r"(?i)(?<![a-z0-9])(?:" + "|".join(rarest) + r")(?![a-z0-9])"
+
+    def most_shared(notice: str, hits: Column) -> Column:
+        """The most words of ``notice`` in a block around one of ``hits``; null if too few stand near any."""
+        length = STRETCH * len(notice.split())
+        shared = lambda block: F.size(F.array_intersect(block, _strings(own[notice])))
+
+        def best(near: Column) -> Column:
+            blocks = F.transform(F.sequence(F.lit(1), F.lit(length)), lambda k: shared(F.slice(near, k, length)))
+            return F.when(shared(near) >= need[notice], F.array_max(blocks))
+
+        around = lambda i: F.slice(words, F.greatest(i - length + 2, F.lit(1)), 2 * length - 1)
+        of_notice = F.filter(hits, lambda i: F.get(words, i).isin(prefix[notice]))
+        return F.array_max(F.transform(of_notice, lambda i: let(around(i), best)))
+
+    def matches(hits: Column) -> Column:
+        share = lambda n: most_shared(n, hits) / F.lit(float(len(own[n])))
+        each = [F.struct(F.lit(label).alias("label"), share(n).alias("share"), F.lit(need[n] / len(own[n])).alias("least")) for n, label in notices.items()]
+        met = F.filter(F.array(*each), lambda m: m["share"] >= m["least"])
+        return F.transform(met, lambda m: F.struct(m["label"].alias("label"), m["share"].alias("share")))
+
+    hits = F.filter(F.transform(words, lambda w, i: F.when(w.isin(rarest), i)), lambda i: i.isNotNull())
+    none = F.array().cast("array<struct<label:string,share:double>>")
+    return F.coalesce(F.when(text.rlike(may_match), let(hits, matches)), none)
 
 
 def scan_licenses(
@@ -137,18 +137,19 @@ def scan_licenses(
 
     Returns ``doc_id``, ``n_words``, ``phrases`` (an array of start word and
     label) and ``notices`` (an array of label and share of the notice's words
-    found).  A block is a line together with the next one.  A null or empty
-    text has no words and no matches.  Equal rows give equal results; columns
+    found in one block).  A null or empty text has no words and no matches.  Equal rows give equal results; columns
     besides ``doc_id`` and ``text`` are ignored.
     """
     order = word_order(docs, notices)
     per_text = let(
         words_of(F.col("text")),
-        lambda words: F.struct(F.size(words).cast("long").alias("n_words"), _phrase_places(words).alias("phrases")),
+        lambda words: F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            _phrase_places(words).alias("phrases"),
+            _notice_matches(F.col("text"), words, order, notices, containment).alias("notices"),
+        ),
     )
-    return texts(docs).select(
-        "doc_id", per_text.alias("found"), _notice_matches(F.col("text"), order, notices, containment).alias("notices")
-    ).select("doc_id", "found.n_words", "found.phrases", "notices")
+    return texts(docs).select("doc_id", per_text.alias("found")).select("doc_id", "found.n_words", "found.phrases", "found.notices")
 
 
 def license_report(spark: SparkSession, tables_dir: str) -> DataFrame:

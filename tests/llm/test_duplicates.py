@@ -84,6 +84,18 @@ def test_fingerprints_follow_order_and_content(spark):
     assert near["edited"] > 0.6 and 0.2 < near["turned"] < 0.9
 
 
+def test_fingerprints_need_no_blanks(spark):
+    """Made-up texts of random Han characters and emoji."""
+    rng = random.Random(5)
+    draw = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9000)) if rng.random() < 0.9 else "🙂" for _ in range(n))
+    text, other = draw(900), draw(900)
+    df = spark.createDataFrame([(text, text[:600] + other[:300], other)], "text string, edited string, other string")
+    for c in df.columns:
+        df = fingerprints.with_fingerprint(df, c, f"_{c}")
+    edited, unlike = df.select(*[fingerprints.likeness(F.col("_text"), F.col(c)) for c in ("_edited", "_other")]).first()
+    assert 0.1 < edited < 0.7 and unlike < 0.05
+
+
 def test_next_rows_across_groups(spark):
     ids = [-5000, -3, 0, 1, 255, 256, 70_000, 10**12]
     rows = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string")

@@ -1,7 +1,8 @@
 """Document fingerprints that follow edit distance: order min-hash.
 
-A text is read as a sequence of words.  Each run of ``WORDS`` words is hashed
-together with its occurrence number, so repeated runs count separately.  The
+A text is read as a sequence of code points, so it needs no blanks between its
+words.  The run of ``LENGTH`` code points from each place on is hashed together
+with its occurrence number, so repeated runs count separately.  The
 hash space is divided into ``SLOTS`` ranges.  For each range the two smallest
 hashes from its start on are selected, put back in the order in which they
 stand in the text, and hashed as a pair.  Two texts agree in a slot if the
@@ -18,11 +19,12 @@ from pyspark.sql import functions as F
 
 from tumblecash.llm.common import read_documents, stage, texts
 
-WORDS = 3
+LENGTH = 8
 SLOTS = 64
 GROUP = 256
 
-_SPACE = r"[\x20\x09-\x0D]+"
+_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+_RUNS = rf"(?s)(?=(.{{1,{LENGTH}}}))."
 _HIGH, _LOW = ~0xFFFFFFFF, 0xFFFFFFFF
 
 
@@ -42,20 +44,21 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Adds ``name``: the fingerprint of column ``text``, an array of ``SLOTS`` small integers.
 
     Null or empty texts, and texts of white space only, get an empty array.
-    Texts of fewer than ``WORDS`` words have one shorter run for each word.
+    White space counts as one blank, and not at all at either end.  The last
+    runs of a text are shorter.
     """
-    words, runs, firsts, numbered, slots = (f"_{name}_{step}" for step in ("words", "runs", "firsts", "numbered", "slots"))
-    w, r, f, n, s = map(F.col, (words, runs, firsts, numbered, slots))
+    runs, firsts, repeats, numbered, slots = (f"_{name}_{step}" for step in ("runs", "firsts", "repeats", "numbered", "slots"))
+    r, f, again, n, s = map(F.col, (runs, firsts, repeats, numbered, slots))
     # A hash in the upper half of a long and the position in the lower half sort as pairs do.
-    packed = lambda _, i: _high(F.xxhash64(*[F.get(w, i + k) for k in range(WORDS)])).bitwiseOR(i.cast("long"))
+    packed = lambda run, i: _high(F.xxhash64(run)).bitwiseOR(i.cast("long"))
     changes = lambda i: (i == 0) | (_high(F.get(r, i)) != _high(F.get(r, i - 1)))
-    number = lambda x, count: _high(F.xxhash64(_high(x), count)).bitwiseOR(_low(x))
+    # Arrays that can't hold nulls are sorted several times faster.
+    at = lambda i: F.coalesce(F.get(r, i), F.lit(0).cast("long"))
 
-    def occurrences(first: Column, j: Column) -> Column:
-        last = F.coalesce(F.get(f, j + 1), F.size(r)) - 1
-        return F.transform(F.sequence(first, last), lambda i: number(F.get(r, i), i - first))
+    def repeat(i: Column, j: Column) -> Column:
+        """The hash for a repeated run: ``i - j`` different runs begin before it, the last of them is its own."""
+        return _high(F.xxhash64(_high(at(i)), i - F.get(f, i - j - 1))).bitwiseOR(_low(at(i)))
 
-    unique = F.transform(r, lambda x: number(x, F.lit(0)))
     opens = lambda i: (i == 0) | (_slot(F.get(n, i)) != _slot(F.get(n, i - 1)))
 
     def repeated(i: Column, j: Column) -> Column:
@@ -70,14 +73,14 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     indices = lambda values: F.when(F.size(values) > 0, F.sequence(F.lit(0), F.size(values) - 1)).otherwise(F.array().cast("array<int>"))
     chosen = F.flatten(F.transform(s, repeated))
     return (
-        rows.withColumn(words, F.array_remove(F.split(F.coalesce(text, F.lit("")), _SPACE), ""))
-        .withColumn(runs, F.sort_array(F.transform(w, packed)))
+        rows.withColumn(runs, F.sort_array(F.transform(F.regexp_extract_all(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), _SPACE, " ")), F.lit(_RUNS), 1), packed)))
         .withColumn(firsts, F.filter(indices(r), changes))
-        .withColumn(numbered, F.sort_array(F.when(F.size(f) == F.size(r), unique).otherwise(F.flatten(F.transform(f, occurrences)))))
+        .withColumn(repeats, F.filter(indices(r), lambda i: ~changes(i)))
+        .withColumn(numbered, F.sort_array(F.concat(F.transform(f, at), F.transform(again, repeat))))
         .withColumn(slots, F.filter(indices(n), opens))
         # Ranges after the last hash go on with the first one.
         .withColumn(name, F.when(F.size(n) > 0, F.transform(F.slice(F.concat(chosen, F.array_repeat(F.lit(0), SLOTS)), 1, SLOTS), pair)).otherwise(F.array().cast("array<int>")))
-        .drop(words, runs, firsts, numbered, slots)
+        .drop(runs, firsts, repeats, numbered, slots)
     )
 
 

@@ -108,6 +108,15 @@ def test_toxic_texts_are_told_apart(spark):
     assert toxicity.with_toxicity(rows.limit(0), toxicity.fit([])).count() == 0
 
 
+def test_every_place_of_a_text_is_scored():
+    """Each segment as long as the overlap stands whole in one window, up to the last byte."""
+    for size in (0, 1, 95, 96, 97, 119, 120, 200, 500):
+        data = bytes(i % 251 for i in range(size))
+        parts = toxicity.windows(data, 16)
+        assert all(any(data[i : i + 16] in w for w in parts) for i in range(max(1, size - 15)))
+        assert data.endswith(parts[-1]) and max(map(len, parts)) <= toxicity.WINDOW
+
+
 def test_mix_reaches_its_targets(spark):
     rng = random.Random(4)
     sources = [rng.choice(["a", "a", "a", "a", "b", "c", None]) for _ in range(2000)]

@@ -34,16 +34,23 @@ FOLDS = 5
 
 @dataclass(frozen=True)
 class Model:
-    """Both dictionaries and the calibration of the window differences."""
+    """Both dictionaries, the bytes that neighbouring windows share, and the calibration of the window differences."""
 
     toxic: bytes
     ordinary: bytes
+    overlap: int
     center: tuple[float, ...]
     scale: tuple[float, ...]
     weights: tuple[float, ...]
     bias: float
 
 
+def windows(data: bytes, overlap: int) -> list[bytes]:
+    """Windows over all of ``data``, each sharing ``overlap`` bytes with the next; the last one ends where ``data`` ends."""
+    last = max(0, len(data) - WINDOW)
+    return [data[i : i + WINDOW] for i in (*range(0, last, WINDOW - overlap), last)]
+
+
 def _segments(text: str) -> set[str]:
     """Word beginnings of 4 to 16 characters."""
     return {w[:n] for w in set(text.split()) for n in range(4, min(len(w), 16) + 1)}
@@ -77,7 +84,7 @@ def _telling(own: list[str], other: list[str], ratio: float, enough: int = 3) ->
 
 
 class Scorer:
-    def __init__(self, toxic: bytes, ordinary: bytes):
+    def __init__(self, toxic: bytes, ordinary: bytes, overlap: int):
         import zstandard as z
 
         def compressor(content: bytes):
@@ -85,25 +92,24 @@ class Scorer:
             entries.precompute_compress(level=LEVEL)
             return z.ZstdCompressor(level=LEVEL, dict_data=entries, write_content_size=False, write_checksum=False, write_dict_id=False)
 
-        self.toxic, self.ordinary = compressor(toxic), compressor(ordinary)
+        self.toxic, self.ordinary, self.overlap = compressor(toxic), compressor(ordinary), overlap
 
     def features(self, text: str) -> np.ndarray:
         """What the windows' length differences (ordinary less toxic) look like."""
         data = text.encode("utf-8", "replace")
         a, b = self.ordinary.compress, self.toxic.compress
-        windows = [data[i : i + WINDOW] for i in range(0, max(1, len(data) - WINDOW // 4), WINDOW)]
-        d = np.array([len(a(w)) - len(b(w)) for w in windows], dtype=float)
+        d = np.array([len(a(w)) - len(b(w)) for w in windows(data, self.overlap)], dtype=float)
         top = np.sort(d)[-3:]
         return np.array([top[-1], top.mean(), d.mean(), (d > 1).mean(), (d > 2).sum() / math.sqrt(len(d)), math.sqrt((np.maximum(d, 0) ** 2).mean())])
 
 
-def dictionaries(sample: list[tuple[str, int]], base_bytes: int, ratio: float) -> tuple[bytes, bytes]:
-    """Contents of the toxic and the ordinary dictionary."""
+def dictionaries(sample: list[tuple[str, int]], base_bytes: int, ratio: float) -> tuple[bytes, bytes, int]:
+    """Contents of the toxic and the ordinary dictionary, and the length of the longest telling segment."""
     toxic, ordinary = ([t for t, y in sample if bool(y) == kind] for kind in (True, False))
     marks = _telling(toxic, ordinary, ratio) if toxic else []
     ending = (" " + " ".join(reversed(marks)) + " ").encode("utf-8", "replace")
     base = " ".join(t[:400] for t in ordinary).encode("utf-8", "replace")[:base_bytes]
-    return base + ending, base + b"\n" * len(ending)
+    return base + ending, base + b"\n" * len(ending), max((len(m.encode("utf-8", "replace")) for m in marks), default=0)
 
 
 def fit(sample: list[tuple[str, int]], base_bytes: int = 32_000, ratio: float = 12.0) -> Model:
@@ -161,7 +167,7 @@ def with_toxicity(docs: DataFrame, model: Model, name: str = "toxicity") -> Data
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(model.toxic, model.ordinary)
+        scorer = Scorer(model.toxic, model.ordinary, model.overlap)
         for batch in batches:
             x = np.array([scorer.features(t.as_py() or "") for t in batch.column("text")]).reshape(-1, len(model.center))
             odds = (x - np.array(model.center)) / np.array(model.scale) @ np.array(model.weights) + model.bias

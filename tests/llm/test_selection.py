@@ -108,6 +108,18 @@ def test_toxic_texts_are_told_apart(spark):
     assert toxicity.with_toxicity(rows.limit(0), toxicity.fit([])).count() == 0
 
 
+def test_long_labelled_texts_are_learned_in_full(spark):
+    """Made-up texts whose invented insults stand only after 20,000 ordinary characters."""
+    rng = random.Random(6)
+    words = ["".join(rng.choices(["ba", "lo", "mi", "ter", "sun", "ka"], k=rng.randint(2, 4))) for _ in range(1500)]
+    text = lambda toxic: " ".join(rng.choices(words, k=3200)) + " " + " ".join(["grumpfel", "zwackoid", "plonkhead"] * 3 if toxic else rng.choices(words, k=9))
+    labels = [i % 3 == 0 for i in range(360)]
+    docs = _docs(spark, [text(y) for y in labels])
+    model = toxicity.fit_from_labels(docs, spark.createDataFrame(list(enumerate(map(int, labels))), "doc_id long, toxic int"))
+    scores = [r["toxicity"] for r in toxicity.with_toxicity(docs, model).orderBy("doc_id").collect()]
+    assert sum((s >= 0.5) == y for s, y in zip(scores, labels, strict=True)) >= 350
+
+
 def test_every_place_of_a_text_is_scored():
     """Each segment as long as the overlap stands whole in one window, up to the last byte."""
     for size in (0, 1, 95, 96, 97, 119, 120, 200, 500):

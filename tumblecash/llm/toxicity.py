@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tumblecash.llm.common import read_documents, texts
+from tumblecash.llm.common import read_documents, stage, texts
 from tumblecash.session import ship_package
 from tumblecash.sources.tables import table_path
 
@@ -51,6 +51,14 @@ def windows(data: bytes, overlap: int) -> list[bytes]:
     return [data[i : i + WINDOW] for i in (*range(0, last, WINDOW - overlap), last)]
 
 
+def excerpt(text: str) -> tuple[str, str]:
+    """All of a text that the dictionaries are made from: its opening, and its different words, each cut to 16 characters.
+
+    The words have the same segments as the whole text.
+    """
+    return text[:400], " ".join(sorted({w[:16] for w in text.split() if len(w) >= 4}))
+
+
 def _segments(text: str) -> set[str]:
     """Word beginnings of 4 to 16 characters."""
     return {w[:n] for w in set(text.split()) for n in range(4, min(len(w), 16) + 1)}
@@ -103,15 +111,27 @@ class Scorer:
         return np.array([top[-1], top.mean(), d.mean(), (d > 1).mean(), (d > 2).sum() / math.sqrt(len(d)), math.sqrt((np.maximum(d, 0) ** 2).mean())])
 
 
-def dictionaries(sample: list[tuple[str, int]], base_bytes: int, ratio: float) -> tuple[bytes, bytes, int]:
-    """Contents of the toxic and the ordinary dictionary, and the length of the longest telling segment."""
+def dictionaries(sample: list[tuple[tuple[str, str], int]], base_bytes: int = 32_000, ratio: float = 12.0) -> tuple[bytes, bytes, int]:
+    """Contents of the toxic and the ordinary dictionary from excerpts and labels, and the length of the longest telling segment."""
     toxic, ordinary = ([t for t, y in sample if bool(y) == kind] for kind in (True, False))
-    marks = _telling(toxic, ordinary, ratio) if toxic else []
+    marks = _telling([words for _, words in toxic], [words for _, words in ordinary], ratio) if toxic else []
     ending = (" " + " ".join(reversed(marks)) + " ").encode("utf-8", "replace")
-    base = " ".join(t[:400] for t in ordinary).encode("utf-8", "replace")[:base_bytes]
+    base = " ".join(opening for opening, _ in ordinary).encode("utf-8", "replace")[:base_bytes]
     return base + ending, base + b"\n" * len(ending), max((len(m.encode("utf-8", "replace")) for m in marks), default=0)
 
 
+def calibrated(contents: tuple[bytes, bytes, int], x: list[np.ndarray], y: list[float]) -> Model:
+    """The model with these dictionaries and a logistic curve through features ``x`` and labels ``y``."""
+    x, y = np.array(x).reshape(-1, 6), np.array(y, dtype=float)
+    center, scale = (x.mean(0), x.std(0) + 1e-6) if len(x) else (np.zeros(6), np.ones(6))
+    z = np.column_stack([(x - center) / scale, np.ones(len(x))])
+    w = np.zeros(7)
+    for _ in range(30):  # Newton's method, with a small ridge
+        p = 1 / (1 + np.exp(-np.clip(z @ w, -30, 30)))
+        w += np.linalg.solve((z.T * (p * (1 - p))) @ z + 0.1 * np.eye(7), z.T @ (y - p) - 0.1 * w)
+    return Model(*contents, tuple(center), tuple(scale), tuple(w[:-1]), float(w[-1]))
+
+
 def fit(sample: list[tuple[str, int]], base_bytes: int = 32_000, ratio: float = 12.0) -> Model:
     """Dictionaries from all of ``sample`` (text, label); calibration by halves.
 
@@ -119,20 +139,13 @@ def fit(sample: list[tuple[str, int]], base_bytes: int = 32_000, ratio: float =
     other, as new texts will be.  Without texts of both kinds every score is
     the share of toxic labels.
     """
-    halves = sample[::2], sample[1::2]
+    known = [(excerpt(t), y) for t, y in sample]
     x, y = [], []
-    for own, other in (halves, halves[::-1]):
-        scorer = Scorer(*dictionaries(other, base_bytes, ratio))
-        x += [scorer.features(t) for t, _ in own]
-        y += [float(v) for _, v in own]
-    x, y = np.array(x).reshape(-1, 6), np.array(y)
-    center, scale = (x.mean(0), x.std(0) + 1e-6) if len(x) else (np.zeros(6), np.ones(6))
-    z = np.column_stack([(x - center) / scale, np.ones(len(x))])
-    w = np.zeros(7)
-    for _ in range(30):  # Newton's method, with a small ridge
-        p = 1 / (1 + np.exp(-np.clip(z @ w, -30, 30)))
-        w += np.linalg.solve((z.T * (p * (1 - p))) @ z + 0.1 * np.eye(7), z.T @ (y - p) - 0.1 * w)
-    return Model(*dictionaries(sample, base_bytes, ratio), tuple(center), tuple(scale), tuple(w[:-1]), float(w[-1]))
+    for half in (0, 1):
+        scorer = Scorer(*dictionaries(known[1 - half :: 2], base_bytes, ratio))
+        x += [scorer.features(t) for t, _ in sample[half::2]]
+        y += [float(v) for _, v in sample[half::2]]
+    return calibrated(dictionaries(known, base_bytes, ratio), x, y)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -140,18 +153,40 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % FOLDS == 0
 
 
-def fit_from_labels(docs: DataFrame, labels: DataFrame, per_label: int = 4000, longest: int = 20_000) -> Model:
-    """Fit on at most ``2 * per_label`` labelled texts, each cut to ``longest`` characters.
+def fit_from_labels(docs: DataFrame, labels: DataFrame, per_label: int = 4000) -> Model:
+    """Fit as ``fit`` does, on at most ``2 * per_label`` labelled texts of any length.
 
-    This bound holds for any input size.  The texts are drawn by a hash of
-    ``doc_id``; held-out documents, null labels and null texts take no part.
-    Both labels keep their true proportion in the calibration.
+    The texts are drawn by a hash of ``doc_id``; held-out documents, null
+    labels and null texts take no part.  Both labels keep their true
+    proportion in the calibration.  Tasks read the texts; only excerpts for
+    the dictionaries and six features of each text reach the driver.
     """
-    known = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).select(F.col("doc_id").cast("long"), "toxic")
-    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(2 * per_label)
-    sample = docs.where("text is not null").select("doc_id", F.substring("text", 1, longest).alias("text"))
-    rows = sample.join(F.broadcast(drawn), "doc_id").orderBy(F.xxhash64("doc_id"), "text", "toxic").limit(2 * per_label).collect()
-    return fit([(r["text"], r["toxic"]) for r in rows])
+    import pyarrow as pa
+
+    ship_package(docs.sparkSession)
+    known = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
+    place = F.xxhash64("doc_id").alias("place")
+    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(2 * per_label).select("doc_id", "toxic", place)
+    sample = stage(docs.where("text is not null").select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("place", "toxic", "text"), "labelled")
+
+    def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [excerpt(t.as_py()) for t in batch.column("text")]
+            columns = [batch.column("place"), batch.column("toxic"), *(pa.array([p[i] for p in parts], pa.string()) for i in (0, 1))]
+            yield pa.RecordBatch.from_arrays(columns, names=["place", "toxic", "opening", "words"])
+
+    rows = sorted(map(tuple, sample.mapInArrow(excerpts, "place long, toxic int, opening string, words string").collect()))
+    halves = [[((opening, words), y) for at, y, opening, words in rows if at % 2 == half] for half in (0, 1)]
+    contents = [dictionaries(halves[1 - half]) for half in (0, 1)]
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorers = [Scorer(*c) for c in contents]
+        for batch in batches:
+            x = [scorers[at.as_py() % 2].features(t.as_py()).tolist() for at, t in zip(batch.column("place"), batch.column("text"), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("place"), batch.column("toxic"), pa.array(x, pa.list_(pa.float64()))], names=["place", "toxic", "x"])
+
+    scored = sorted(map(tuple, sample.mapInArrow(features, "place long, toxic int, x array<double>").collect()))
+    return calibrated(dictionaries([((opening, words), y) for _, y, opening, words in rows]), [x for _, _, x in scored], [y for _, y, _ in scored])
 
 
 def with_toxicity(docs: DataFrame, model: Model, name: str = "toxicity") -> DataFrame:

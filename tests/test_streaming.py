@@ -331,6 +331,15 @@ def test_window_apply_stream_fires_closed_windows(spark, odd, scratch):
     assert closed <= {(r.window_start, r.accountNumber) for r in got}
 
 
+def test_window_apply_stream_gives_every_window_in_full(spark, odd, scratch):
+    """Late rows and windows still open at the end count, in whatever batches the rows arrive."""
+    src = os.path.join(scratch, "src")
+    table = pq.read_table(f"{odd}/withdrawals.parquet").sort_by([("arrival_ts", "descending")])
+    _split(table, src, "withdrawals", 3)
+    out = S.window_apply_stream(spark, src, lateness="1 minute", work_dir=os.path.join(scratch, "work"), max_files_per_batch=1)
+    assert sorted(map(repr, out.collect())) == sorted(map(repr, B.window_apply_custom(spark, odd).collect()))
+
+
 def _connector_present(spark) -> bool:
     try:
         spark.sparkContext._jvm.java.lang.Class.forName("org.apache.spark.sql.kafka010.KafkaSourceProvider")

@@ -58,6 +58,15 @@ CASES = [
     (b'{"amountToWithDraw":"-Infinity"}', ("accepted", None, 0, float("-inf"), None)),
     (b"null x", ("not_object",) + (None,) * 4),
     (b'{"name":true,"accountNumber":99999999999}', ("wrong_type",) + (None,) * 4),
+    (b'{"name": 12} {"name": 13}', ("accepted", "12", 0, 0.0, None)),
+    (b'{"atmLocation": "}\\"name\\": 7", "name": 1.50} , "name": 2', ("accepted", "1.50", 0, 0.0, '}"name": 7')),
+    (b'{"n\\u0061me": 5}', ("accepted", "5", 0, 0.0, None)),
+    (b'{"name": 1, "n\\u0061me": 5}', ("accepted", "5", 0, 0.0, None)),
+    (b'{"name":{"a":1,"a":2}}', ("wrong_type",) + (None,) * 4),
+    (b'{"name":"x","accountNumber":[{"a":1,"a":2}]} x', ("wrong_type",) + (None,) * 4),
+    (b'{"name":{"a":1,"a":2},"Name":1}', ("unknown_key",) + (None,) * 4),
+    (b'[{"a":1,"a":2}]', ("not_object",) + (None,) * 4),
+    (b'{"name":{"a":1,"a":2}', ("malformed",) + (None,) * 4),
 ]
 
 

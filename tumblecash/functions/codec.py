@@ -27,6 +27,8 @@ from tumblecash.schema import ACCEPTED, SKIPPED_NULL, WITHDRAWAL_FIELDS
 
 _CORRUPT = "_corrupt_record"
 
+_STRING_SCHEMA = f"name STRING, accountNumber STRING, amountToWithDraw STRING, atmLocation STRING, {_CORRUPT} STRING"
+
 # Every field is parsed as a variant, which keeps the JSON token type
 # (string, number, boolean, object, array or null) next to its value.
 _VARIANT_SCHEMA = (
@@ -67,9 +69,19 @@ def _as_text(v: Column) -> Column:
 _QUOTED_NUMBER = r"^\s*(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\s*$"
 
 
-def _number_as_written(message: Column, field: str) -> Column:
-    """The digits of a numeric ``field`` as they stand in the message, last one first."""
-    return F.regexp_extract(message, rf'(?s)^.*(?<!\\)"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+# The message up to the brace that ends its object, whose values are all plain.
+_FIRST_OBJECT = r'(?s)^\s*\{(?:[^"}]++|"(?:[^"\\]++|\\.)*+")*+\}'
+
+
+def _number_as_written(message: Column, field: str, parsed: Column) -> Column:
+    """The digits of a numeric ``field`` as they stand in the message's object, its last value if repeated.
+
+    Where the key is written with escapes, the ``parsed`` text of the number is taken.
+    """
+    found = F.regexp_extract(
+        F.regexp_extract(message, _FIRST_OBJECT, 0), rf'(?s)^.*(?<!\\)"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1
+    )
+    return F.when(found.try_cast("double") == parsed.try_cast("double"), found).otherwise(parsed)
 
 
 def decode_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -146,15 +158,18 @@ def decode_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
     t = F.col("_msg_text")
     whole = F.try_parse_json(t)
     corrupt = m[_CORRUPT].isNotNull()
+    # A variant can't hold an object that repeats a key, which is valid JSON:
+    # inside a field it has the wrong type, inside an array there is no object.
+    nested = whole.isNull() & F.from_json(t, _STRING_SCHEMA, _PARSE_OPTIONS)[_CORRUPT].isNull()
 
     outcome = (
         F.when(raw.isNull() | (F.octet_length(raw) == 0), F.lit("empty"))
         .when(~F.is_valid_utf8(t) | m.isNull(), F.lit("malformed"))
-        .when(corrupt & whole.isNull(), F.lit("malformed"))
+        .when(corrupt & whole.isNull() & ~nested & F.json_array_length(t).isNull(), F.lit("malformed"))
         .when(corrupt & (_kind(whole) == F.lit("VOID")) & t.rlike(r"^\s*null\s*$"), F.lit(SKIPPED_NULL))
-        .when(corrupt, F.lit("not_object"))
+        .when(corrupt & ~nested, F.lit("not_object"))
         .when(F.col("_bad_key"), F.lit("unknown_key"))
-        .when(wrong_type, F.lit("wrong_type"))
+        .when(corrupt | wrong_type, F.lit("wrong_type"))
         .when(overflow, F.lit("overflow"))
         .otherwise(F.lit(ACCEPTED))
     )
@@ -162,10 +177,10 @@ def decode_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
     ok = F.col("outcome") == F.lit(ACCEPTED)
     return staged.withColumns(
         {
-            "name": F.when(ok, F.when(number("_n"), _number_as_written(t, "name")).otherwise(F.col("_n_text"))),
+            "name": F.when(ok, F.when(number("_n"), _number_as_written(t, "name", F.col("_n_text"))).otherwise(F.col("_n_text"))),
             "accountNumber": F.when(ok, F.when(absent("_a"), F.lit(0)).otherwise(acct_d.cast("int"))),
             "amountToWithDraw": F.when(ok, F.when(absent("_m"), F.lit(0.0)).otherwise(amount_d)),
-            "atmLocation": F.when(ok, F.when(number("_l"), _number_as_written(t, "atmLocation")).otherwise(F.col("_l_text"))),
+            "atmLocation": F.when(ok, F.when(number("_l"), _number_as_written(t, "atmLocation", F.col("_l_text"))).otherwise(F.col("_l_text"))),
         }
     ).drop(*[c for c in staged.columns if c.startswith("_") and c not in df.columns])
 

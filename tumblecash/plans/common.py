@@ -37,18 +37,15 @@ def run_folder(spark: SparkSession, job: str, run_dir: str | None) -> str:
     return run_dir or new_run_dir(spark, job)
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the written table.
 
     Spark's commit protocol publishes the files only when every task has
     succeeded, so a failed job leaves no partial table behind, and readers
     of the result never recompute the plan that produced it.
     """
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def publish(values: DataFrame, run_dir: str, output: QueueEndpoint | None) -> QueueEndpoint:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,6 +16,7 @@ from tumblecash.functions.codec import decode_messages
 from tumblecash.plans import backfill as B
 from tumblecash.plans import messages as M
 from tumblecash.plans import text as X
+from tumblecash.sources.queue import input_endpoint
 from tumblecash.streaming import jobs as S
 from tumblecash.streaming import wallclock
 
@@ -228,28 +230,63 @@ def test_summary_sink_at_least_once(spark, odd, scratch):
     assert out.where(F.col("key").isNotNull() | (F.col("topic") != "output-topic")).count() == 0
 
 
-def test_wall_clock_windows_close_when_quiet(spark, scratch):
-    """Made-up messages for one account in one file, then silence: the window still closes."""
-    src = os.path.join(scratch, "src", "atm_messages.parquet")
-    os.makedirs(src)
+MESSAGE = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()), ("partition", pa.int32()),
+                     ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32())])
+
+
+def _messages(path, values, first=0):
+    """One file of made-up messages in queue partition 0, its first one landed twice."""
     now = dt.datetime.now(tz=UTC)
-    rows = [
-        {"key": None, "value": b'{"name":"Ana","accountNumber":5,"amountToWithDraw":1.0}', "topic": "t",
-         "partition": 0, "offset": 0, "timestamp": now, "timestampType": 0},
-        {"key": None, "value": b'{"name":"Bo","accountNumber":5,"amountToWithDraw":2.0}', "topic": "t",
-         "partition": 0, "offset": 1, "timestamp": now, "timestampType": 0},
-    ]
-    rows.append(rows[-1])  # landed twice
-    schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()), ("partition", pa.int32()),
-                        ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32())])
-    pq.write_table(pa.Table.from_pylist(rows, schema), os.path.join(src, "part-0.parquet"))
-    out = wallclock.wall_clock_window_job(spark, os.path.join(scratch, "src"), window_seconds=2,
-                                          work_dir=os.path.join(scratch, "work"), deadline_seconds=60)
-    got = [(r.accountNumber, r.amountToWithDraw, r.name) for r in out.collect()]
-    assert got == [(5, 3.0, "Bo")]
+    rows = [{"value": v, "topic": "t", "partition": 0, "offset": first + i, "timestamp": now, "timestampType": 0} for i, v in enumerate(values)]
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    pq.write_table(pa.Table.from_pylist([rows[0], *rows], MESSAGE), path)
+
+
+def test_wall_clock_windows_close_when_quiet(spark, scratch):
+    """Made-up messages for one account in one file, then silence: the window still closes and is published."""
+    src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
+    _messages(f"{src}/atm_messages.parquet/part-0.parquet", [
+        b'{"name":"Ana","accountNumber":5,"amountToWithDraw":1.0}', b"null", b'{"names":"Ana"}', b"",
+        *[b'{"name":"n%d","accountNumber":5,"amountToWithDraw":1.0}' % i for i in range(40)],
+        b'{"name":"Bo","accountNumber":5,"amountToWithDraw":2.0}'])
+    out = wallclock.wall_clock_window_job(spark, src, window_seconds=2, work_dir=work, deadline_seconds=60)
+    assert [(r.accountNumber, r.amountToWithDraw, r.name) for r in out.collect()] == [(5, 43.0, "Bo")]
+    published = spark.read.parquet(f"{work}/output").collect()
+    assert [(r.key, bytes(r.value)) for r in published] == [
+        (None, b'{"name":"Bo","accountNumber":5,"amountToWithDraw":43.0,"atmLocation":null}')]
+    rejected = spark.read.parquet(f"{work}/quarantine").collect()
+    assert {(r.offset, r.reason, bytes(r.value)) for r in rejected} == {(2, "unknown_key", b'{"names":"Ana"}'), (3, "empty", b"")}
+    assert len(rejected) == 2
     with pytest.raises(TimeoutError):
-        wallclock.wall_clock_window_job(spark, os.path.join(scratch, "src"), window_seconds=3600,
-                                        work_dir=os.path.join(scratch, "late"), deadline_seconds=3)
+        wallclock.wall_clock_window_job(spark, src, window_seconds=3600, work_dir=os.path.join(scratch, "late"), deadline_seconds=3)
+    with pytest.raises(Exception, match="invalid withdrawal message"):
+        wallclock.wall_clock_window_job(spark, src, window_seconds=2, work_dir=os.path.join(scratch, "strict"), strict=True)
+
+
+def test_live_job_reads_what_comes_and_survives_a_stop(spark, scratch):
+    """Only messages landing after the first start count; a window left open by a stop is published later."""
+    path, work = os.path.join(scratch, "atm_messages.parquet"), os.path.join(scratch, "work")
+    _messages(f"{path}/old.parquet", [b'{"accountNumber":1,"amountToWithDraw":100.0}'])
+    source = input_endpoint(path=path)
+
+    def until(query, done):
+        for _ in range(300):
+            if query.exception() is not None:
+                raise query.exception()
+            if done():
+                break
+            time.sleep(0.2)
+        query.stop()
+        assert done()
+
+    started = time.time()
+    query = wallclock.start_wall_clock_windows(spark, source, work, window_seconds=10)
+    time.sleep(1.5)
+    _messages(f"{path}/new.parquet", [b'{"accountNumber":1,"amountToWithDraw":7.0}'], first=1)
+    until(query, lambda: any(p["numInputRows"] for p in query.recentProgress if p["timestamp"] > dt.datetime.fromtimestamp(started + 1, UTC).isoformat()))
+    query = wallclock.start_wall_clock_windows(spark, source, work, window_seconds=10)
+    until(query, lambda: os.path.isdir(f"{work}/output") and any("_SUCCESS" in f for _, _, f in os.walk(f"{work}/output")))
+    assert [r.amountToWithDraw for r in spark.read.parquet(f"{work}/summaries").collect()] == [7.0]
 
 
 def test_streams_read_folders_by_address(spark, odd, scratch):

@@ -1,104 +1,177 @@
 """Processing-time windows: each record is windowed by the clock when it is read.
 
-This is the windowing job exactly as a live deployment runs it: a record
-belongs to the 10-second window of the wall-clock time at which it was
-read, and a window is emitted once the clock has passed its end, even if
-no further input comes.
-
-Spark closes an event-time window when the watermark passes its end, and
-only arriving rows move the watermark.  To keep the clock moving through
-quiet periods, a heartbeat stream (Spark's ``rate`` source) is unioned
-with the records before the watermark.  Heartbeat rows carry a null
-account and amount; real rows always have both (a missing account decodes
-to 0), so ``count(amount) > 0`` drops the heartbeat groups after the
-aggregation.  A filter on the key instead would be pushed below the
-watermark and stop the clock.
-
-All rows of one micro-batch share one timestamp, so window edges are as
-sharp as the trigger interval; keep the trigger well under the window.
+This is the windowing job as a live deployment runs it: a record belongs to
+the window of the wall-clock time at which it was read, and a window's
+summary is published once the clock has passed the window's end, even if no
+further input comes.
+
+Each (account, part) keeps the totals of its open windows in state and a
+timer for each window's end.  Spark runs a micro-batch at every trigger
+while such timers are in use, so they fire on quiet input too.  An account's
+records are dealt over ``PARTS`` parts, so that a busy account is not one
+task's work; its parts fire in the same micro-batch, whose sink adds them up.
+
+All rows of one micro-batch share one time, so window edges are as sharp as
+the trigger interval; keep the trigger well under the window.
 """
 
 from __future__ import annotations
 
 import os
 import time
-from datetime import datetime
+from collections.abc import Iterator
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from tumblecash.functions.codec import decode_messages, withdrawal_json
-from tumblecash.operators.ingest import require_valid
+from tumblecash.operators.ingest import RECORD_ID, require_valid
 from tumblecash.plans.common import MESSAGES
-from tumblecash.schema import ACCEPTED, WINDOW_SECONDS
-from tumblecash.session import new_run_dir
-from tumblecash.sources.queue import QueueEndpoint, input_endpoint, read_queue_stream
+from tumblecash.schema import ACCEPTED, QUARANTINE_COLUMNS, SKIPPED_NULL, WINDOW_SECONDS
+from tumblecash.session import new_run_dir, ship_package
+from tumblecash.sources.queue import QueueEndpoint, as_queue_records, input_endpoint, output_endpoint, write_queue
 from tumblecash.sources.tables import table_path
+from tumblecash.streaming.sinks import foreach_batch, message_stream, read_batches, rocksdb_state, write_batch_once
 
-_ROW = "accountNumber int, name string, amountToWithDraw double, partition int, offset bigint"
+PARTS = 16
+SUMMARY = (
+    "window_start timestamp, window_end timestamp, accountNumber int, name string, amountToWithDraw double, "
+    "atmLocation string, value binary"
+)
+# What comes out of a window that fired, or of a rejected record.
+_FIRED = (
+    "start_ms long, accountNumber int, name string, amountToWithDraw double, read_ms long, "
+    "topic string, partition int, offset long, timestamp timestamp, value binary, reason string"
+)
+
+
+def _fired(**fields) -> Row:
+    return Row(**{f.split()[0]: fields.get(f.split()[0]) for f in _FIRED.split(", ")})
+
+
+class OpenWindows(StatefulProcessor):
+    """Totals of one account's open windows, emitted when their timers fire.
+
+    Rejected records have no window and are handed on at once.
+    """
+
+    def __init__(self, window_ms: int) -> None:
+        self.window_ms = window_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.windows = handle.getMapState(
+            "windows", "start long", "total double, name string, read_ms long, partition int, offset long"
+        )
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        now = timerValues.getCurrentProcessingTimeInMs()
+        start = now - now % self.window_ms
+        total, name, last = 0.0, None, None
+        for row in rows:
+            if row.reason is not None:
+                yield _fired(**{c: row[c] for c in QUARANTINE_COLUMNS})
+                continue
+            total += row.amountToWithDraw
+            if last is None or (row.partition, row.offset) > last[1:]:
+                name, last = row.name, (now, row.partition, row.offset)
+        if last is None:
+            return
+        if self.windows.containsKey((start,)):
+            before = self.windows.getValue((start,))
+            total += before[0]
+            if tuple(before[2:]) > last:
+                name, last = before[1], tuple(before[2:])
+        else:
+            self.handle.registerTimer(start + self.window_ms)
+        self.windows.updateValue((start,), (total, name, *last))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        start = expiredTimerInfo.getExpiryTimeInMs() - self.window_ms
+        total, name, read_ms, partition, offset = self.windows.getValue((start,))
+        self.windows.removeKey((start,))
+        yield _fired(
+            start_ms=start, accountNumber=key[0], name=name, amountToWithDraw=total, read_ms=read_ms, partition=partition, offset=offset
+        )
+
+    def close(self) -> None:
+        pass
 
 
 def start_wall_clock_windows(
     spark: SparkSession,
     source: QueueEndpoint,
-    out_dir: str,
-    checkpoint: str,
+    work_dir: str,
     window_seconds: int = WINDOW_SECONDS,
     trigger_seconds: float = 1.0,
     starting: str = "latest",
     strict: bool = False,
+    output: QueueEndpoint | None = None,
 ) -> StreamingQuery:
-    """Start the processing-time windowing query; summaries go to ``out_dir``.
-
-    Invalid messages are left out, or with ``strict`` stop the query with an
-    error.  A record that landed twice counts once.  Within one window the last record is the last read: by read
-    time, then partition and offset.
+    """Start the processing-time windowing job and return it running.
+
+    Each summary is published as a JSON message to ``output`` (by default a
+    folder in ``work_dir``) and kept under ``summaries/``.  Invalid messages go
+    to ``quarantine/`` with their reason, or with ``strict`` stop the query.
+    A record that landed twice counts once.  Within one window the last record
+    is the last read: by read time, then partition and offset.  Starting again
+    with the same ``work_dir`` goes on where the query stopped; windows that
+    ended meanwhile are published then.
     """
-    records = read_queue_stream(spark, source, starting=starting).dropDuplicates(["topic", "partition", "offset"])
-    decoded = decode_messages(records)
+    ship_package(spark)
+    target = output or output_endpoint(path=os.path.join(work_dir, "output"))
+    decoded = decode_messages(message_stream(spark, source, work_dir, starting).dropDuplicates(RECORD_ID))
     if strict:
         decoded = require_valid(decoded)
-    rows = decoded.where(F.col("outcome") == F.lit(ACCEPTED)).select(
-        "accountNumber", "name", "amountToWithDraw", "partition", "offset"
-    )
-    beats = (
-        spark.readStream.format("rate")
-        .option("rowsPerSecond", 1)
-        .load()
-        .select(*[F.lit(None).cast(t).alias(c) for c, t in (f.split() for f in _ROW.split(", "))])
+    rows = decoded.where(F.col("outcome") != F.lit(SKIPPED_NULL)).select(
+        F.coalesce("accountNumber", F.lit(0)).alias("account"),
+        F.pmod(F.xxhash64("partition", "offset"), F.lit(PARTS)).alias("part"),
+        "name",
+        "amountToWithDraw",
+        F.when(F.col("outcome") != F.lit(ACCEPTED), F.col("outcome")).alias("reason"),
+        *[c for c in QUARANTINE_COLUMNS if c not in ("value", "reason")],
+        F.when(F.col("outcome") != F.lit(ACCEPTED), F.col("value")).alias("value"),
     )
-    clocked = (
-        rows.unionByName(beats)
-        .withColumn("arrival_ts", F.current_timestamp())
-        .withWatermark("arrival_ts", "0 seconds")
-    )
-    windows = (
-        clocked.groupBy(F.window("arrival_ts", f"{window_seconds} seconds").alias("w"), "accountNumber")
-        .agg(
-            F.sum("amountToWithDraw").alias("amountToWithDraw"),
-            F.max_by("name", F.struct("arrival_ts", "partition", "offset")).alias("name"),
-            F.count("amountToWithDraw").alias("_real"),
+    window_ms = int(window_seconds * 1000)
+    fired = rows.groupBy("account", "part").transformWithState(OpenWindows(window_ms), _FIRED, "append", "processingTime")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        summaries = (
+            batch.where("start_ms is not null")
+            .groupBy("start_ms", "accountNumber")
+            .agg(F.sum("amountToWithDraw").alias("amountToWithDraw"), F.max_by("name", F.struct("read_ms", "partition", "offset")).alias("name"))
+            .select(
+                F.timestamp_millis("start_ms").alias("window_start"),
+                F.timestamp_millis(F.col("start_ms") + window_ms).alias("window_end"),
+                "accountNumber",
+                "name",
+                "amountToWithDraw",
+                F.lit(None).cast("string").alias("atmLocation"),
+                withdrawal_json().alias("value"),
+            )
         )
-        .where(F.col("_real") > 0)
-        .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "accountNumber",
-            "name",
-            "amountToWithDraw",
-            F.lit(None).cast("string").alias("atmLocation"),
+        part = f"batch_id={batch_id}"
+        if not summaries.isEmpty():
+            write_batch_once(summaries, os.path.join(work_dir, "summaries", part))
+            records = as_queue_records(summaries, target.topic)
+            if target.is_folder:
+                write_batch_once(records, os.path.join(target.path, part))
+            else:
+                write_queue(records, target)
+        rejected = batch.where("reason is not null").select(*QUARANTINE_COLUMNS)
+        if not rejected.isEmpty():
+            write_batch_once(rejected, os.path.join(work_dir, "quarantine", part))
+
+    with rocksdb_state(spark):
+        return (
+            fired.writeStream.outputMode("append")
+            .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
+            .trigger(processingTime=f"{trigger_seconds} seconds")
+            .foreachBatch(foreach_batch(sink))
+            .start()
         )
-        .withColumn("value", withdrawal_json())
-    )
-    return (
-        windows.writeStream.format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(processingTime=f"{trigger_seconds} seconds")
-        .start()
-    )
 
 
 def wall_clock_window_job(
@@ -109,19 +182,19 @@ def wall_clock_window_job(
     work_dir: str | None = None,
     deadline_seconds: float = 3600.0,
     strict: bool = False,
+    output: QueueEndpoint | None = None,
 ) -> DataFrame:
     """Run the processing-time job over the landed records until every window has closed.
 
     The records present are read from the earliest one, windowed by the
     clock, and the query is stopped once the last window holding a record has
-    been emitted.  If that takes longer than ``deadline_seconds``, the job
+    been published.  If that takes longer than ``deadline_seconds``, the job
     fails rather than return part of the windows.
     """
     work_dir = work_dir or new_run_dir(spark, "wall_clock_window_job")
     source = source or input_endpoint(path=table_path(tables_dir, MESSAGES))
-    out_dir = os.path.join(work_dir, "summaries")
     query = start_wall_clock_windows(
-        spark, source, out_dir, os.path.join(work_dir, "checkpoint"), window_seconds, starting="earliest", strict=strict
+        spark, source, work_dir, window_seconds, starting="earliest", strict=strict, output=output
     )
     try:
         _wait_until_closed(query, window_seconds, deadline_seconds)
@@ -129,28 +202,25 @@ def wall_clock_window_job(
         query.stop()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(out_dir)
-
-
-def _seconds(iso_time: str) -> float:
-    return datetime.fromisoformat(iso_time.replace("Z", "+00:00")).timestamp()
+    summaries = read_batches(spark, os.path.join(work_dir, "summaries"))
+    return spark.createDataFrame([], SUMMARY) if summaries is None else summaries.drop("batch_id")
 
 
 def _wait_until_closed(query: StreamingQuery, window_seconds: int, deadline_seconds: float) -> None:
-    """Wait for a committed batch without records whose watermark has passed the last record's window."""
+    """Wait for a micro-batch that began after the end of the last window with a record."""
     start = time.time()
-    last_end = None
+    last_end = start
     done = -1
     while query.exception() is None:
         for progress in query.recentProgress:
             if progress["batchId"] <= done:
                 continue
             done = progress["batchId"]
-            times = progress.get("eventTime") or {}
-            records = sum(s["numInputRows"] for s in progress["sources"] if "rate" not in s["description"].lower())
-            if records:
-                last_end = (_seconds(times["max"]) // window_seconds + 1) * window_seconds
-            elif last_end is not None and "watermark" in times and _seconds(times["watermark"]) >= last_end:
+            began = datetime.fromisoformat(progress["timestamp"].replace("Z", "+00:00")).astimezone(timezone.utc).timestamp()
+            if progress["numInputRows"]:
+                read = began + progress["durationMs"]["triggerExecution"] / 1000
+                last_end = (read // window_seconds + 1) * window_seconds
+            elif began > last_end:
                 return
         if time.time() - start > deadline_seconds:
             raise TimeoutError(f"windows were still open after {deadline_seconds} s")

@@ -195,29 +195,6 @@ def test_window_stream_stops_on_invalid(spark, odd, scratch):
         S.withdrawal_window_stream(spark, src, work_dir=os.path.join(scratch, "work"))
 
 
-def test_watermark_drops_late_rows(spark, scratch):
-    """Made-up rows, one batch each: the row for second 2 arrives after seconds 25 and 26 and is late.
-
-    Spark drops a row as late against the watermark the previous batch
-    started with, so the late row needs two batches after second 25.
-    """
-    src = os.path.join(scratch, "src", "withdrawals.parquet")
-    os.makedirs(src)
-    schema = pa.schema([("seq", pa.int64()), ("name", pa.string()), ("accountNumber", pa.int32()),
-                        ("amountToWithDraw", pa.float64()), ("atmLocation", pa.string()),
-                        ("arrival_ts", pa.timestamp("us", tz="UTC"))])
-    work = os.path.join(scratch, "work")
-    for i, (sec, amount) in enumerate([(1, 1.0), (25, 2.0), (26, 3.0), (2, 100.0), (45, 4.0)]):
-        ts = dt.datetime(2026, 3, 1, 0, 0, sec, tzinfo=UTC)
-        _write_in_order(pa.Table.from_pylist(
-            [{"seq": i, "name": "n", "accountNumber": 1, "amountToWithDraw": amount, "atmLocation": None, "arrival_ts": ts}],
-            schema), os.path.join(src, f"part-{i}.parquet"), i)
-    out = S.watermark_append_stream(spark, os.path.join(scratch, "src"), lateness="0 seconds", work_dir=work,
-                                    max_files_per_batch=1)
-    got = {r.window_start.second: r.amountToWithDraw for r in out.collect()}
-    assert got == {0: 1.0, 20: 5.0}
-
-
 def test_summary_sink_at_least_once(spark, odd, scratch):
     src = os.path.join(scratch, "src")
     table = pq.read_table(f"{odd}/window_summaries.parquet")

@@ -84,7 +84,14 @@ def _number_as_written(message: Column, field: str, parsed: Column) -> Column:
     return F.when(found.try_cast("double") == parsed.try_cast("double"), found).otherwise(parsed)
 
 
-def decode_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
+def _with_known_spelling(message: Column) -> Column:
+    """``message`` with every key that is a field's name in other letter case spelled as the field."""
+    for field in WITHDRAWAL_FIELDS:
+        message = F.regexp_replace(message, rf'(?<!\\)"(?i:{field})"(\s*:)', f'"{field}"$1')
+    return message
+
+
+def decode_messages(df: DataFrame, value_col: str = "value", any_keys: bool = False) -> DataFrame:
     """Add ``outcome`` and the four typed withdrawal fields to ``df``.
 
     ``outcome`` is ``accepted``, ``skipped_null`` or the first rejection
@@ -92,11 +99,14 @@ def decode_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
     unknown_key, wrong_type, overflow.  Typed fields are set only on
     accepted rows.  Existing columns named like the fields are replaced.
 
+    With ``any_keys``, a key counts as a field whatever the case of its ASCII
+    letters, and other keys are ignored instead of rejected.
+
     The work is staged so that each parse, each token type and each numeric
     conversion is computed once per message, whatever filters follow.
     """
     raw = F.col(value_col)
-    text = raw.cast("string")
+    text = _with_known_spelling(raw.cast("string")) if any_keys else raw.cast("string")
     # The parse runs inside a one-row generator.  A filter on the outcome
     # can then move only down to the generator, never below it: a filter
     # pushed through plain projections would inline the parse into its
@@ -117,7 +127,7 @@ def decode_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
     staged = staged.withColumns(
         {
             **per_field,
-            "_bad_key": F.exists(F.col("_keys"), lambda k: ~k.isin(*WITHDRAWAL_FIELDS)),
+            "_bad_key": F.lit(False) if any_keys else F.exists(F.col("_keys"), lambda k: ~k.isin(*WITHDRAWAL_FIELDS)),
         }
     )
 

@@ -65,19 +65,19 @@ def _approx_equal(a, b, float_idx):
                 assert u == v
 
 
-@pytest.mark.parametrize("horizon", [None, "1 day"])
-def test_replay_stream_restart_equals_backfill(spark, odd, scratch, horizon):
-    """Shuffled rows without a horizon; with a one-day horizon, rows in arrival order (late by hours)."""
+@pytest.mark.parametrize("in_order", [False, True])
+def test_replay_stream_restart_equals_backfill(spark, odd, scratch, in_order):
+    """Rows in any order, and in arrival order (late by hours)."""
     src = os.path.join(scratch, "src")
     work = os.path.join(scratch, "work")
-    if horizon is None:
+    if not in_order:
         table = _shuffled(f"{odd}/withdrawals.parquet")
     else:
         table = pq.read_table(f"{odd}/withdrawals.parquet").sort_by("seq")
     _split(table, src, "withdrawals", 6, first=3)
-    S.withdrawal_window_replay_stream(spark, src, work_dir=work, max_files_per_batch=1, late_horizon=horizon)
+    S.withdrawal_window_replay_stream(spark, src, work_dir=work, max_files_per_batch=1)
     _split(table, src, "withdrawals", 6, start=3)
-    final = S.withdrawal_window_replay_stream(spark, src, work_dir=work, max_files_per_batch=1, late_horizon=horizon)
+    final = S.withdrawal_window_replay_stream(spark, src, work_dir=work, max_files_per_batch=1)
     batch = B.withdrawal_window_backfill(spark, odd, run_dir=os.path.join(scratch, "b"))
     cols = ["window_start", "accountNumber", "name", "amountToWithDraw", "atmLocation"]
     a = sorted(_rows(final, cols), key=_by_key)
@@ -158,19 +158,18 @@ def _clean_messages(spark, folder, out):
     return table.set_column(i, "timestamp", table.column(i).cast(pa.timestamp("us", tz="UTC")))
 
 
-@pytest.mark.parametrize("horizon", [None, "1 day"])
-def test_window_stream_equals_batch_job(spark, odd, scratch, horizon):
+@pytest.mark.parametrize("in_order", [False, True])
+def test_window_stream_equals_batch_job(spark, odd, scratch, in_order):
     """Valid messages only: late records update windows, copies count once.
 
-    Without a horizon the records come newest first.  With a one-day
-    horizon they come in the order they would reach a live consumer: each
-    record at the latest time its partition had shown by then, so late
-    records stay late by hours.
+    The records come newest first, or in the order they would reach a live
+    consumer: each record at the latest time its partition had shown by then,
+    so late records stay late by hours.
     """
     clean = _clean_messages(spark, odd, os.path.join(scratch, "clean"))
     src = os.path.join(scratch, "src")
     work = os.path.join(scratch, "work")
-    if horizon is None:
+    if not in_order:
         t = clean.take(pa.array(list(range(clean.num_rows))[::-1]))
     else:
         frame = clean.to_pandas().sort_values(["partition", "offset"])
@@ -178,9 +177,9 @@ def test_window_stream_equals_batch_job(spark, odd, scratch, horizon):
         frame = frame.sort_values(["_seen", "partition", "offset"]).drop(columns="_seen")
         t = pa.Table.from_pandas(frame, schema=clean.schema, preserve_index=False)
     _split(t, src, "atm_messages", 4, first=2)
-    S.withdrawal_window_stream(spark, src, work_dir=work, max_files_per_batch=1, late_horizon=horizon)
+    S.withdrawal_window_stream(spark, src, work_dir=work, max_files_per_batch=1)
     _split(t, src, "atm_messages", 4, start=2)
-    final = S.withdrawal_window_stream(spark, src, work_dir=work, max_files_per_batch=1, late_horizon=horizon)
+    final = S.withdrawal_window_stream(spark, src, work_dir=work, max_files_per_batch=1)
     whole = os.path.join(scratch, "whole")
     _split(clean, whole, "atm_messages", 1)
     batch = M.withdrawal_window_job(spark, whole, run_dir=os.path.join(scratch, "b"))
@@ -295,22 +294,8 @@ def test_change_log_compaction(spark, scratch):
     assert got == sorted((k, float(max(b for b in range(5) if b <= k <= b + 2) * 10 + k)) for k in range(7))
 
 
-def test_running_sum_stream_horizon(spark, odd, scratch):
-    """A one-day horizon keeps every row of this table (late by hours at most)."""
-    src = os.path.join(scratch, "src")
-    table = pq.read_table(f"{odd}/withdrawals.parquet").sort_by("seq")
-    _split(table, src, "withdrawals", 3)
-    out = S.window_running_sum_stream(spark, src, work_dir=os.path.join(scratch, "work"), max_files_per_batch=1,
-                                      late_horizon_seconds=86400)
-    batch = {r.seq: r.running_total for r in B.window_running_sum(spark, odd).collect()}
-    got = {r.seq: r.running_total for r in out.collect()}
-    assert got.keys() == batch.keys()
-    for k in got:
-        assert got[k] == pytest.approx(batch[k], rel=1e-9, abs=1e-3) or (got[k] != got[k] and batch[k] != batch[k])
-
-
-def test_running_sum_stream_drops_beyond_horizon(spark, scratch):
-    """Made-up rows: with a 20-second horizon, a row for a window a minute old is dropped."""
+def test_running_sum_stream_keeps_old_windows(spark, scratch):
+    """Made-up rows: one for a window a minute old still adds to it, also in windows of a day."""
     src = os.path.join(scratch, "src", "withdrawals.parquet")
     os.makedirs(src)
     schema = pa.schema([("seq", pa.int64()), ("name", pa.string()), ("accountNumber", pa.int32()),
@@ -321,9 +306,25 @@ def test_running_sum_stream_drops_beyond_horizon(spark, scratch):
         _write_in_order(pa.Table.from_pylist(
             [{"seq": i, "name": "n", "accountNumber": 1, "amountToWithDraw": amount, "atmLocation": None, "arrival_ts": ts}],
             schema), os.path.join(src, f"part-{i}.parquet"), i)
-    out = S.window_running_sum_stream(spark, os.path.join(scratch, "src"), work_dir=os.path.join(scratch, "work"),
-                                      max_files_per_batch=1, late_horizon_seconds=20)
-    assert {r.seq: r.running_total for r in out.collect()} == {0: 1.0, 1: 2.0, 3: 10.0}
+    for seconds, want in ((10, [1.0, 2.0, 5.0, 10.0]), (86400, [1.0, 3.0, 7.0, 15.0])):
+        out = S.window_running_sum_stream(spark, os.path.join(scratch, "src"), seconds, os.path.join(scratch, f"work{seconds}"), 1)
+        assert [r.running_total for r in out.orderBy("seq").collect()] == want
+
+
+def test_ingest_stream_keeps_running(spark, scratch):
+    """Made-up messages landing while the query runs are decoded without starting it again."""
+    path, work = os.path.join(scratch, "atm_messages.parquet"), os.path.join(scratch, "work")
+    _messages(f"{path}/0.parquet", [b'{"accountNumber":1}'])
+    query = S.start_ingest_json_stream(spark, input_endpoint(path=path), work, trigger_seconds=0.5)
+    try:
+        for first in (1, 2):
+            query.processAllAvailable()
+            _messages(f"{path}/{first}.parquet", [b'{"accountNumber":2}'], first=first)
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert spark.read.parquet(f"{work}/typed").count() == 3
 
 
 def test_window_apply_stream_fires_closed_windows(spark, odd, scratch):
@@ -401,15 +402,14 @@ def test_message_source_replay_matches_sql(spark, odd, scratch):
     assert got == want
 
 
-def test_message_source_replay_with_horizon(spark, odd, scratch):
-    """A one-day horizon still lands every distinct record once (records are late by hours)."""
+def test_message_source_replay_in_arrival_order(spark, odd, scratch):
+    """Every distinct record is landed once (records are late by hours)."""
     src = os.path.join(scratch, "src")
     frame = pq.read_table(f"{odd}/atm_messages.parquet").to_pandas().sort_values(["partition", "offset"])
     frame["_seen"] = frame.groupby("partition")["timestamp"].cummax()
     frame = frame.sort_values(["_seen", "partition", "offset"]).drop(columns="_seen")
     table = pa.Table.from_pandas(frame, schema=pq.read_schema(f"{odd}/atm_messages.parquet"), preserve_index=False)
     _split(table, src, "atm_messages", 3)
-    out = S.message_source_replay(spark, src, work_dir=os.path.join(scratch, "w"), max_files_per_batch=1,
-                                  late_horizon="1 day")
+    out = S.message_source_replay(spark, src, work_dir=os.path.join(scratch, "w"), max_files_per_batch=1)
     distinct = spark.read.parquet(f"{odd}/atm_messages.parquet").dropDuplicates(["topic", "partition", "offset"])
     assert out.count() == distinct.count() == out.select("topic", "partition", "offset").distinct().count()

@@ -14,14 +14,14 @@ import argparse
 import inspect
 import sys
 
-from tumblecash.plans import backfill, messages, summaries, text
+from tumblecash.plans import backfill, corrected, loading, messages, repair, summaries, text
 from tumblecash.session import build_session
+from tumblecash.streaming import handover, late, wallclock
 from tumblecash.streaming import jobs as streams
-from tumblecash.streaming import wallclock
 
 JOBS = {
     name: fn
-    for module in (messages, backfill, summaries, text, streams, wallclock)
+    for module in (messages, backfill, corrected, loading, repair, summaries, text, streams, handover, late, wallclock)
     for name, fn in vars(module).items()
     if inspect.isfunction(fn)
     and fn.__module__ == module.__name__

@@ -91,7 +91,7 @@ def _with_known_spelling(message: Column) -> Column:
     return message
 
 
-def decode_messages(df: DataFrame, value_col: str = "value", any_keys: bool = False) -> DataFrame:
+def decode_messages(df: DataFrame, value_col: str = "value", any_keys: bool = False, account_given: bool = False) -> DataFrame:
     """Add ``outcome`` and the four typed withdrawal fields to ``df``.
 
     ``outcome`` is ``accepted``, ``skipped_null`` or the first rejection
@@ -100,7 +100,9 @@ def decode_messages(df: DataFrame, value_col: str = "value", any_keys: bool = Fa
     accepted rows.  Existing columns named like the fields are replaced.
 
     With ``any_keys``, a key counts as a field whatever the case of its ASCII
-    letters, and other keys are ignored instead of rejected.
+    letters, and other keys are ignored instead of rejected.  With
+    ``account_given``, a column of that name says whether the message states
+    an account, as opposed to leaving it out or null.
 
     The work is staged so that each parse, each token type and each numeric
     conversion is computed once per message, whatever filters follow.
@@ -184,6 +186,8 @@ def decode_messages(df: DataFrame, value_col: str = "value", any_keys: bool = Fa
         .otherwise(F.lit(ACCEPTED))
     )
     staged = staged.withColumn("outcome", outcome)
+    if account_given:
+        staged = staged.withColumn("account_given", ~absent("_a"))
     ok = F.col("outcome") == F.lit(ACCEPTED)
     return staged.withColumns(
         {

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tumblecash.operators.offsets import BLOCK_BITS
+
 PARTITION = ["topic", "partition"]
 PAYLOAD = ["topic", "key", "value"]
 
@@ -54,3 +56,36 @@ def delivery_repeats(records: DataFrame) -> DataFrame:
         (F.col("rows") - F.col("records")).cast("bigint").alias("landed_copies"),
         F.col("repeated_payloads").cast("bigint").alias("repeated_payloads"),
     )
+
+
+RETRY_SECONDS = 120
+
+
+def with_retries(records: DataFrame, within_seconds: int = RETRY_SECONDS, block_bits: int = BLOCK_BITS) -> DataFrame:
+    """Distinct ``records`` with ``original``: null, or for a producer's retry the record it repeats.
+
+    A record is a retry if the one before it by offset in its partition has the
+    same key and value and is at most ``within_seconds`` older.  ``original``
+    (offset, timestamp) is the nearest earlier record that is no retry itself.
+    ``records`` has topic, partition, offset, timestamp and ``payload``, which
+    is equal for equal keys and values.
+
+    A partition is cut into blocks of offsets, each a group of its own; what a
+    block needs from those before it is one row per block.
+    """
+    piece = [*PARTITION, "_block"]
+    order = Window.partitionBy(*piece).orderBy("offset")
+    blocks = Window.partitionBy(*PARTITION).orderBy("_block")
+    this = F.struct("payload", "timestamp")
+    rows = records.withColumn("_block", F.shiftright("offset", block_bits))
+    ends = rows.groupBy(*piece).agg(F.max_by(this, "offset").alias("_end")).select(*piece, F.lag("_end").over(blocks).alias("_end"))
+    before = F.coalesce(F.lag(this).over(order), "_end")
+    age = F.unix_micros("timestamp") - F.unix_micros(before["timestamp"])
+    again = (before["payload"] == F.col("payload")) & age.between(0, within_seconds * 1_000_000)
+    rows = rows.join(ends, piece).withColumn("_retry", F.coalesce(again, F.lit(False))).drop("_end")
+    first = F.when(~F.col("_retry"), F.struct("offset", "timestamp"))
+    lasts = rows.groupBy(*piece).agg(F.max(first).alias("_last"))
+    lasts = lasts.select(*piece, F.last("_last", ignorenulls=True).over(blocks.rowsBetween(Window.unboundedPreceding, -1)).alias("_last"))
+    own = F.last(first, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = rows.withColumn("_own", own).join(lasts, piece)
+    return found.withColumn("original", F.when(F.col("_retry"), F.coalesce("_own", "_last"))).drop("_block", "_retry", "_own", "_last")

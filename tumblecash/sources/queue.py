@@ -9,6 +9,7 @@ package on the classpath; the folder path needs nothing extra.
 
 from __future__ import annotations
 
+import json
 import os
 from dataclasses import dataclass
 
@@ -19,6 +20,10 @@ from tumblecash.schema import BOOTSTRAP_SERVERS, CONSUMER_GROUP, INPUT_TOPIC, OU
 from tumblecash.sources import fs
 
 
+# First offset to read of each queue partition, by topic.
+StartOffsets = dict[str, dict[int, int]]
+
+
 @dataclass(frozen=True)
 class QueueEndpoint:
     """Where queue records live.
@@ -93,21 +98,24 @@ def read_queue(spark: SparkSession, source: QueueEndpoint) -> DataFrame:
 def read_queue_stream(
     spark: SparkSession,
     source: QueueEndpoint,
-    starting: str = "latest",
+    starting: str | StartOffsets = "latest",
     max_records_per_batch: int | None = None,
     max_files_per_batch: int | None = None,
     started_at: float | None = None,
 ) -> DataFrame:
     """The topic or folder as an unbounded stream of queue records.
 
-    ``starting`` is ``earliest`` or ``latest``.  A broker topic applies it
-    through its offsets.  A folder has no offsets: with ``latest`` only files
+    ``starting`` is ``earliest``, ``latest``, or the first offset to read of
+    each partition as ``{topic: {partition: offset}}``; partitions not named
+    are read from their first record.  A broker topic applies it through its
+    offsets.  A folder is filtered by them; with ``latest`` only files
     written after ``started_at`` (epoch seconds, fixed when the query first
     started) are read, through the file modification time that Spark's file
     source exposes as hidden metadata.
     """
-    if starting not in ("earliest", "latest"):
-        raise ValueError("starting must be 'earliest' or 'latest'")
+    offsets = starting if isinstance(starting, dict) else None
+    if offsets is None and starting not in ("earliest", "latest"):
+        raise ValueError("starting must be 'earliest', 'latest' or offsets by topic and partition")
     if source.is_folder:
         folder, glob = _folder_and_glob(spark, source.path)
         reader = spark.readStream.schema(QUEUE_RECORD)
@@ -122,12 +130,16 @@ def read_queue_stream(
             stream = stream.where(
                 F.col("_metadata.file_modification_time") > F.timestamp_seconds(F.lit(started_at))
             )
+        if offsets:
+            rows = [(topic, partition, first) for topic, firsts in offsets.items() for partition, first in firsts.items()]
+            first = spark.createDataFrame(rows, "topic string, partition int, _first long")
+            stream = stream.join(F.broadcast(first), ["topic", "partition"], "left").where(F.col("offset") >= F.coalesce("_first", F.lit(0)))
         return stream.select(*QUEUE_RECORD.fieldNames())
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", source.servers)
         .option("subscribe", source.topic)
-        .option("startingOffsets", starting)
+        .option("startingOffsets", starting if offsets is None else json.dumps(offsets))
         .option("failOnDataLoss", "true")
     )
     if source.group_id:

@@ -5,11 +5,11 @@ the window of the wall-clock time at which it was read, and a window's
 summary is published once the clock has passed the window's end, even if no
 further input comes.
 
-Each (account, part) keeps the totals of its open windows in state and a
-timer for each window's end.  Spark runs a micro-batch at every trigger
-while such timers are in use, so they fire on quiet input too.  An account's
-records are dealt over ``PARTS`` parts, so that a busy account is not one
-task's work; its parts fire in the same micro-batch, whose sink adds them up.
+Records are dealt over parts whatever their account, so a busy account is
+not one task's work.  Each part keeps its totals of the open windows in state
+and a timer for each window's end.  Spark runs a micro-batch at every trigger
+while such timers are in use, so they fire on quiet input too.  All parts of a
+window fire in the same micro-batch, whose sink adds them up.
 
 All rows of one micro-batch share one time, so window edges are as sharp as
 the trigger interval; keep the trigger well under the window.
@@ -33,9 +33,8 @@ from tumblecash.schema import ACCEPTED, QUARANTINE_COLUMNS, SKIPPED_NULL, WINDOW
 from tumblecash.session import new_run_dir, ship_package
 from tumblecash.sources.queue import QueueEndpoint, as_queue_records, input_endpoint, output_endpoint, write_queue
 from tumblecash.sources.tables import table_path
-from tumblecash.streaming.sinks import foreach_batch, message_stream, read_batches, rocksdb_state, write_batch_once
+from tumblecash.streaming.sinks import STATE_PARTITIONS, foreach_batch, message_stream, read_batches, state_settings, write_batch_once
 
-PARTS = 16
 SUMMARY = (
     "window_start timestamp, window_end timestamp, accountNumber int, name string, amountToWithDraw double, "
     "atmLocation string, value binary"
@@ -52,9 +51,11 @@ def _fired(**fields) -> Row:
 
 
 class OpenWindows(StatefulProcessor):
-    """Totals of one account's open windows, emitted when their timers fire.
+    """Totals of the open windows of one part of the records, emitted when a window's timer fires.
 
-    Rejected records have no window and are handed on at once.
+    Each micro-batch appends one entry per account, so nothing stored is read
+    before the window ends.  Rejected records have no window and are handed on
+    at once.
     """
 
     def __init__(self, window_ms: int) -> None:
@@ -62,39 +63,39 @@ class OpenWindows(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.windows = handle.getMapState(
-            "windows", "start long", "total double, name string, read_ms long, partition int, offset long"
+        self.totals = handle.getListState(
+            "totals", "start long, account int, total double, name string, read_ms long, partition int, offset long"
         )
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         now = timerValues.getCurrentProcessingTimeInMs()
         start = now - now % self.window_ms
-        total, name, last = 0.0, None, None
+        totals: dict[int, tuple] = {}
         for row in rows:
             if row.reason is not None:
                 yield _fired(**{c: row[c] for c in QUARANTINE_COLUMNS})
                 continue
-            total += row.amountToWithDraw
-            if last is None or (row.partition, row.offset) > last[1:]:
-                name, last = row.name, (now, row.partition, row.offset)
-        if last is None:
-            return
-        if self.windows.containsKey((start,)):
-            before = self.windows.getValue((start,))
-            total += before[0]
-            if tuple(before[2:]) > last:
-                name, last = before[1], tuple(before[2:])
-        else:
+            total, name, last = totals.get(row.accountNumber, (0.0, None, None))
+            if last is None or (row.partition, row.offset) > last:
+                name, last = row.name, (row.partition, row.offset)
+            totals[row.accountNumber] = total + row.amountToWithDraw, name, last
+        if totals:
             self.handle.registerTimer(start + self.window_ms)
-        self.windows.updateValue((start,), (total, name, *last))
+            self.totals.appendList([(start, account, total, name, now, *last) for account, (total, name, last) in totals.items()])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         start = expiredTimerInfo.getExpiryTimeInMs() - self.window_ms
-        total, name, read_ms, partition, offset = self.windows.getValue((start,))
-        self.windows.removeKey((start,))
-        yield _fired(
-            start_ms=start, accountNumber=key[0], name=name, amountToWithDraw=total, read_ms=read_ms, partition=partition, offset=offset
-        )
+        entries = [tuple(e) for e in self.totals.get()]
+        later = [e for e in entries if e[0] != start]
+        if later:
+            self.totals.put(later)
+        else:
+            self.totals.clear()
+        for first, account, total, name, read_ms, partition, offset in entries:
+            if first == start:
+                yield _fired(
+                    start_ms=start, accountNumber=account, name=name, amountToWithDraw=total, read_ms=read_ms, partition=partition, offset=offset
+                )
 
     def close(self) -> None:
         pass
@@ -109,6 +110,7 @@ def start_wall_clock_windows(
     starting: str = "latest",
     strict: bool = False,
     output: QueueEndpoint | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Start the processing-time windowing job and return it running.
 
@@ -118,7 +120,8 @@ def start_wall_clock_windows(
     A record that landed twice counts once.  Within one window the last record
     is the last read: by read time, then partition and offset.  Starting again
     with the same ``work_dir`` goes on where the query stopped; windows that
-    ended meanwhile are published then.
+    ended meanwhile are published then.  ``state_partitions`` is fixed by the
+    first run; more of them spread a heavier load.
     """
     ship_package(spark)
     target = output or output_endpoint(path=os.path.join(work_dir, "output"))
@@ -126,8 +129,8 @@ def start_wall_clock_windows(
     if strict:
         decoded = require_valid(decoded)
     rows = decoded.where(F.col("outcome") != F.lit(SKIPPED_NULL)).select(
-        F.coalesce("accountNumber", F.lit(0)).alias("account"),
-        F.pmod(F.xxhash64("partition", "offset"), F.lit(PARTS)).alias("part"),
+        F.pmod(F.xxhash64("partition", "offset"), F.lit(state_partitions)).alias("part"),
+        "accountNumber",
         "name",
         "amountToWithDraw",
         F.when(F.col("outcome") != F.lit(ACCEPTED), F.col("outcome")).alias("reason"),
@@ -135,7 +138,7 @@ def start_wall_clock_windows(
         F.when(F.col("outcome") != F.lit(ACCEPTED), F.col("value")).alias("value"),
     )
     window_ms = int(window_seconds * 1000)
-    fired = rows.groupBy("account", "part").transformWithState(OpenWindows(window_ms), _FIRED, "append", "processingTime")
+    fired = rows.groupBy("part").transformWithState(OpenWindows(window_ms), _FIRED, "append", "processingTime")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         summaries = (
@@ -164,7 +167,7 @@ def start_wall_clock_windows(
         if not rejected.isEmpty():
             write_batch_once(rejected, os.path.join(work_dir, "quarantine", part))
 
-    with rocksdb_state(spark):
+    with state_settings(spark, state_partitions):
         return (
             fired.writeStream.outputMode("append")
             .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))

@@ -225,7 +225,7 @@ def test_wall_clock_windows_close_when_quiet(spark, scratch):
         b'{"name":"Ana","accountNumber":5,"amountToWithDraw":1.0}', b"null", b'{"names":"Ana"}', b"",
         *[b'{"name":"n%d","accountNumber":5,"amountToWithDraw":1.0}' % i for i in range(40)],
         b'{"name":"Bo","accountNumber":5,"amountToWithDraw":2.0}'])
-    out = wallclock.wall_clock_window_job(spark, src, window_seconds=2, work_dir=work, deadline_seconds=60)
+    out = wallclock.wall_clock_window_job(spark, src, window_seconds=2, work_dir=work, deadline_seconds=60, state_partitions=2)
     assert [(r.accountNumber, r.amountToWithDraw, r.name) for r in out.collect()] == [(5, 43.0, "Bo")]
     published = spark.read.parquet(f"{work}/output").collect()
     assert [(r.key, bytes(r.value)) for r in published] == [
@@ -234,9 +234,9 @@ def test_wall_clock_windows_close_when_quiet(spark, scratch):
     assert {(r.offset, r.reason, bytes(r.value)) for r in rejected} == {(2, "unknown_key", b'{"names":"Ana"}'), (3, "empty", b"")}
     assert len(rejected) == 2
     with pytest.raises(TimeoutError):
-        wallclock.wall_clock_window_job(spark, src, window_seconds=3600, work_dir=os.path.join(scratch, "late"), deadline_seconds=3)
+        wallclock.wall_clock_window_job(spark, src, window_seconds=3600, work_dir=os.path.join(scratch, "late"), deadline_seconds=3, state_partitions=2)
     with pytest.raises(Exception, match="invalid withdrawal message"):
-        wallclock.wall_clock_window_job(spark, src, window_seconds=2, work_dir=os.path.join(scratch, "strict"), strict=True)
+        wallclock.wall_clock_window_job(spark, src, window_seconds=2, work_dir=os.path.join(scratch, "strict"), strict=True, state_partitions=2)
 
 
 def test_live_job_reads_what_comes_and_survives_a_stop(spark, scratch):
@@ -256,11 +256,11 @@ def test_live_job_reads_what_comes_and_survives_a_stop(spark, scratch):
         assert done()
 
     started = time.time()
-    query = wallclock.start_wall_clock_windows(spark, source, work, window_seconds=10)
+    query = wallclock.start_wall_clock_windows(spark, source, work, window_seconds=10, state_partitions=2)
     time.sleep(1.5)
     _messages(f"{path}/new.parquet", [b'{"accountNumber":1,"amountToWithDraw":7.0}'], first=1)
     until(query, lambda: any(p["numInputRows"] for p in query.recentProgress if p["timestamp"] > dt.datetime.fromtimestamp(started + 1, UTC).isoformat()))
-    query = wallclock.start_wall_clock_windows(spark, source, work, window_seconds=10)
+    query = wallclock.start_wall_clock_windows(spark, source, work, window_seconds=10, state_partitions=2)
     until(query, lambda: os.path.isdir(f"{work}/output") and any("_SUCCESS" in f for _, _, f in os.walk(f"{work}/output")))
     assert [r.amountToWithDraw for r in spark.read.parquet(f"{work}/summaries").collect()] == [7.0]
 

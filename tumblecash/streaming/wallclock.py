@@ -186,6 +186,7 @@ def wall_clock_window_job(
     deadline_seconds: float = 3600.0,
     strict: bool = False,
     output: QueueEndpoint | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Run the processing-time job over the landed records until every window has closed.
 
@@ -197,7 +198,7 @@ def wall_clock_window_job(
     work_dir = work_dir or new_run_dir(spark, "wall_clock_window_job")
     source = source or input_endpoint(path=table_path(tables_dir, MESSAGES))
     query = start_wall_clock_windows(
-        spark, source, work_dir, window_seconds, starting="earliest", strict=strict, output=output
+        spark, source, work_dir, window_seconds, starting="earliest", strict=strict, output=output, state_partitions=state_partitions
     )
     try:
         _wait_until_closed(query, window_seconds, deadline_seconds)

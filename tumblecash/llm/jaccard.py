@@ -57,15 +57,14 @@ def _survey(docs: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays(arrays, names=[*names, "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells, shingler = np.zeros(CELLS, dtype=np.int64), Shingler()
+        cells, shingler = np.zeros(CELLS, dtype=np.uint32), Shingler()
         for batch in batches:
-            sizes, hashes, waiting = [], [], [np.zeros(0, dtype=np.int64)]
+            sizes, hashes = [], []
             for s in shingler.sets(batch.column("text").to_pylist()):
                 whole = mix(mix(s).sum(dtype=np.uint64, keepdims=True) ^ np.uint64(len(s)))[0]
                 sizes.append(len(s))
                 hashes.append(int(whole.astype(np.int64)) if len(s) else None)
-                waiting.append((s & np.uint64(CELLS - 1)).astype(np.int64))
-            cells += np.bincount(np.concatenate(waiting), minlength=CELLS)
+                np.add.at(cells, (s & np.uint64(CELLS - 1)).astype(np.int64), np.uint32(1))
             nothing = [None] * len(sizes)
             yield table(batch.column("doc_id").to_pylist(), sizes, hashes, nothing, nothing)
         if cells.any():

@@ -8,7 +8,7 @@ import numpy as np
 
 WORDS = 5
 _BASE = 0x9E3779B97F4A7C15
-_BATCH_BYTES = 1 << 20
+_BATCH_BYTES = 1 << 18
 
 _random = np.random.default_rng(20240521)
 _BYTE = _random.integers(1, 1 << 63, 256, dtype=np.uint64)

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tumblecash.llm.bpe import WordEncoder, tokenizer_path
+from tumblecash.llm.bpe import word_encoder, tokenizer_path
 from tumblecash.llm.common import read_documents, shared_folder, stage, texts
 from tumblecash.session import ship_package
 
@@ -119,7 +119,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, length: int
     base = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer = WordEncoder(tokenizer), None
+        encoder, writer = word_encoder(tokenizer), None
         top = max(encoder.tokenizer.get_vocab_size() - 1, end_id)
         part = TaskContext.get().partitionId()
         uri = f"{base}/tokens-{part:06d}-{uuid.uuid4().hex}.arrow"

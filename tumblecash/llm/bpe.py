@@ -10,8 +10,8 @@ over a growing stretch, until it agrees with both neighbours.
 
 from __future__ import annotations
 
-import hashlib
 import functools
+import hashlib
 import os
 import re
 from collections.abc import Iterator

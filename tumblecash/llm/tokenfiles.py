@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tumblecash.llm.bpe import word_encoder, tokenizer_path
+from tumblecash.llm.bpe import tokenizer_path, word_encoder
 from tumblecash.llm.common import read_documents, shared_folder, stage, texts
 from tumblecash.session import ship_package
 

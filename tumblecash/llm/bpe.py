@@ -10,7 +10,6 @@ over a growing stretch, until it agrees with both neighbours.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import os
 import re
@@ -80,12 +79,6 @@ class WordEncoder:
         return head + b"".join(found)
 
 
-@functools.lru_cache(maxsize=1)
-def word_encoder(path: str) -> WordEncoder:
-    """The encoder of this Python process, which keeps the words of one task for the next."""
-    return WordEncoder(path)
-
-
 def chunk_ends(data: np.ndarray, bits: int = 11, reach: int = 32) -> np.ndarray:
     """Ends of the chunks of ``data`` (bytes): cuts where a hash of the last ``reach`` bytes has ``bits`` zero bits.
 

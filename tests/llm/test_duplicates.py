@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +56,24 @@ def test_groups_of_near_duplicates(docs, texts):
     assert jaccard.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_linked_sets_share_differences_from_their_hub():
+    rng = np.random.default_rng(3)
+    checked = 0
+    for _ in range(4000):
+        size = int(rng.integers(1, 40))
+        hub = np.arange(size, dtype=np.uint64)
+        base = np.union1d(hub[rng.random(size) < rng.choice([0.2, 0.6, 0.9, 1])], rng.integers(100, 140, rng.integers(0, 12)).astype(np.uint64))
+        a, b = (np.union1d(base[rng.random(len(base)) < rng.choice([0.9, 1])], rng.integers(200, 240, rng.integers(0, 4)).astype(np.uint64)) for _ in "ab")
+        if not jaccard.linked(a, b):
+            continue
+        (x, far_x, near_x), (y, far_y, near_y) = jaccard.difference_prefix(hub, a), jaccard.difference_prefix(hub, b)
+        assert near_x == jaccard.linked(hub, a)
+        if not (near_x and near_y):
+            checked += 1
+            assert np.isin(x if near_y else x[:far_x], y if near_x else y[:far_y]).any()
+    assert checked > 200
+
+
 @pytest.mark.parametrize("most", [substrings.MOST, 1])
 def test_repeated_strings_are_removed(docs, texts, monkeypatch, most):
     monkeypatch.setattr(substrings, "MOST", most)

@@ -12,7 +12,10 @@ differ in how they arrange the others.
    Each is first compared with one of them only, the one that has most in
    common with others.  In a group of edited copies that is the least edited
    one, so most of the group is settled without listing its pairs.
-3. Candidates that are still in different groups after that are all compared.
+3. Candidates that are still in different groups after that are told apart by
+   how they differ from the text both were compared with: if they are linked,
+   they share some of these differences (``difference_prefix``).  Edited copies
+   of one text have few in common, so hardly any of their pairs are listed.
 
 Pairs whose sizes or numbers of shared prefix shingles rule a link out are
 dropped before any text is fetched.  A comparison intersects the prefixes
@@ -37,8 +40,6 @@ CELLS = 1 << 22
 PARTS = 64
 ORDERS = (0, 0x5851F42D4C957F2D, 0x14057B7EF767814F)
 TOGETHER = 64
-# Ids sent to every executor at most, some 100 MB there.
-FEW_IDS = 4_000_000
 
 
 def _survey(docs: DataFrame) -> DataFrame:
@@ -135,24 +136,25 @@ def _prefix_tokens(docs: DataFrame, classes, percent: int) -> DataFrame:
     return texts(docs).mapInArrow(run, "doc_id long, tokens array<long>").select("doc_id", F.explode("tokens").alias("token"))
 
 
-def _texts_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Texts of ``docs``, without those in no pair if the ids in pairs are few enough to tell before any shuffle."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    return texts(docs).join(F.broadcast(ids), "doc_id", "left_semi") if ids.count() <= FEW_IDS else texts(docs)
+def _gathered(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """``a, b, text`` of the ``pairs`` of ids, in groups that begin with the text of *a* itself (there *b* is *a*).
 
-
-def _compare(pairs: DataFrame, docs: DataFrame, classes, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) of ids that are linked.
-
-    Texts meet in groups of about ``TOGETHER``: one *a* with some of its *b*.
+    A group holds about ``TOGETHER`` texts: one *a* with some of its *b*.
     """
-    import pyarrow as pa
-
     pairs = stage(pairs, "pairs")
     groups = pairs.groupBy("a").agg(F.ceil(F.count("*") / TOGETHER).alias("groups"))
     dealt = pairs.join(groups, "a").select("a", "b", F.pmod(F.xxhash64("b"), "groups").alias("group"))
     firsts = groups.select("a", F.col("a").alias("b"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("group"))
-    members = dealt.unionByName(firsts).join(_texts_of(pairs, docs).withColumnRenamed("doc_id", "b"), "b")
+    ids = stage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "ids")
+    wanted = texts(docs).join(ids, "doc_id", "left_semi").withColumnRenamed("doc_id", "b")
+    members = dealt.unionByName(firsts).join(wanted, "b")
+    ordered = members.repartition("a", "group").sortWithinPartitions("a", "group", F.col("a") != F.col("b"))
+    return ordered.select("a", "b", "text")
+
+
+def _compare(pairs: DataFrame, docs: DataFrame, classes, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) of ids that are linked."""
+    import pyarrow as pa
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, first, own, prefixes = Shingler(), None, None, []
@@ -169,8 +171,63 @@ def _compare(pairs: DataFrame, docs: DataFrame, classes, percent: int) -> DataFr
                         found.append((a, b))
             yield pa.RecordBatch.from_pydict({k: pa.array([f[i] for f in found], pa.int64()) for i, k in enumerate("ab")})
 
-    ordered = members.repartition("a", "group").sortWithinPartitions("a", "group", F.col("a") != F.col("b"))
-    return ordered.select("a", "b", "text").mapInArrow(run, "a long, b long")
+    return _gathered(pairs, docs).mapInArrow(run, "a long, b long")
+
+
+def difference_prefix(hub: np.ndarray, own: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, int, bool]:
+    """What a set must share with others that it links to, beside the ``hub`` that all were compared with.
+
+    Two linked sets differ in at most ``q = (100 - percent) / (100 + percent)``
+    of their summed sizes.  If one of them is not linked to the hub, it
+    differs more from the hub than from the other, so both differ from the hub
+    in some of the same shingles.  These differences are ordered too, those
+    that the hub lacks first, and only the first of them need be looked at.
+
+    Returns these shingles, how many of them count for partners that are not
+    linked to the hub, and whether ``own`` is linked to it.  Two sets that are
+    both linked to the hub need no comparison.
+    """
+    added, missing = np.setdiff1d(own, hub, assume_unique=True), np.setdiff1d(hub, own, assume_unique=True)
+    differing = len(added) + len(missing)
+    less, whole = 100 - percent, 100 + percent
+    near = differing * whole <= less * (len(own) + len(hub))
+    # Largest sum of sizes with a partner, in 1 / percent.
+    far_sum, near_sum = len(own) * whole, len(own) * percent + 100 * min(len(own), len(hub))
+    # By the triangle inequality no more than q times that sum, rounded down, plus one.
+    far = min(-(-(differing * whole + less * (len(own) - len(hub))) // (2 * whole)), less * far_sum // (percent * whole) + 1)
+    close = min(less * near_sum, (differing * whole * percent + less * near_sum) // 2) // (percent * whole) + 1
+    first = np.concatenate([x[np.argsort(mix(x ^ np.uint64(ORDERS[0])))] for x in (added, missing)])
+    far = max(far, 0)
+    return first[: far if near else max(far, close)], far, near
+
+
+def _differences(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """``id, near, key, deep`` for each shingle of the difference prefix of *b* against its hub *a*.
+
+    ``key`` stands for the hub and the shingle; ``deep`` ones count only for
+    partners that are linked to the hub, as ``near`` ones are.
+    """
+    import pyarrow as pa
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler, first, own = Shingler(), None, None
+        for batch in batches:
+            ids, nears, keys, fars = [], [], [], []
+            both = zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), strict=True)
+            for (a, b), s in zip(both, shingler.sets(batch.column("text").to_pylist()), strict=True):
+                if a == b:
+                    first, own = a, s
+                elif a == first:
+                    shingles, far, near = difference_prefix(own, s, percent)
+                    ids.append(b)
+                    nears.append(near)
+                    fars.append(far)
+                    keys.append(mix(shingles ^ mix(np.array([a], dtype=np.int64).view(np.uint64))).view(np.int64))
+            columns = {"id": pa.array(ids, pa.int64()), "near": pa.array(nears, pa.bool_()), "far": pa.array(fars, pa.int64()), "keys": pa.array(keys, pa.list_(pa.int64()))}
+            yield pa.RecordBatch.from_pydict(columns)
+
+    found = _gathered(pairs, docs).mapInArrow(run, "id long, near boolean, far long, keys array<long>")
+    return found.select("id", "near", "far", F.posexplode("keys").alias("place", "key")).select("id", "near", "key", (F.col("place") >= F.col("far")).alias("deep"))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -232,11 +289,15 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     placed = held.join(groups, "id", "left").select("token", "id", "n", F.col("hub.id").alias("hub"), F.coalesce("component", "id").alias("component"))
     mixed = placed.where("id != hub").groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     apart = placed.where("id != hub").join(mixed.select("token"), "token")
-    other = apart.select("token", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("with"))
-    rest = apart.join(other, "token").where((F.col("id") < F.col("b")) & (F.col("component") != F.col("with")) & close("n", "m"))
-    rest = rest.groupBy(F.col("id").alias("a"), "b", "n", "m").count().where(_may_reach("count", "n", "m", percent))
+    differing = _differences(apart.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), docs, percent)
+    differing = stage(differing.join(apart.select("id", "n", "component").distinct(), "id"), "differing")
+    keys = differing.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    shared = stage(differing.join(keys, "key"), "shared")
+    other = shared.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("with"), F.col("near").alias("near_b"), F.col("deep").alias("deep_b"))
+    rest = shared.join(other, "key").where((F.col("id") < F.col("b")) & (F.col("component") != F.col("with")) & close("n", "m"))
+    rest = rest.where((~F.col("deep") | F.col("near_b")) & (~F.col("deep_b") | F.col("near"))).select(F.col("id").alias("a"), "b").distinct()
     done = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = rest.select("a", "b").join(done, ["a", "b"], "left_anti")
+    rest = rest.join(done, ["a", "b"], "left_anti")
     links = stage(links.union(_compare(rest, docs, classes, percent)), "links")
 
     components = first.join(connected(links), "id", "left").select("set_hash", F.coalesce("component", "id").alias("component_id"))

@@ -40,6 +40,8 @@ CELLS = 1 << 22
 PARTS = 64
 ORDERS = (0, 0x5851F42D4C957F2D, 0x14057B7EF767814F)
 TOGETHER = 64
+# Holders of a shingle up to which its pairs are simply listed: at most half as many pairs each.
+FEW = 32
 
 
 def _survey(docs: DataFrame) -> DataFrame:
@@ -287,15 +289,23 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     links = stage(_compare(counted.where(_may_reach("count", "n", "m", percent)).select("a", "b"), docs, classes, percent), "links")
     groups = connected(links)
     placed = held.join(groups, "id", "left").select("token", "id", "n", F.col("hub.id").alias("hub"), F.coalesce("component", "id").alias("component"))
-    mixed = placed.where("id != hub").groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = placed.where("id != hub").join(mixed.select("token"), "token")
-    differing = _differences(apart.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), docs, percent)
-    differing = stage(differing.join(apart.select("id", "n", "component").distinct(), "id"), "differing")
-    keys = differing.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    ranges = F.min("component").alias("low"), F.max("component").alias("high")
+    mixed = placed.where("id != hub").groupBy("token").agg(*ranges, F.count("*").alias("holders")).where("low < high")
+    apart = stage(placed.where("id != hub").join(mixed.select("token", "holders"), "token"), "apart")
+    few = apart.where(F.col("holders") <= FEW)
+    other = few.select("token", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("with"))
+    rest = few.join(other, "token").where((F.col("id") < F.col("b")) & (F.col("component") != F.col("with")) & close("n", "m"))
+    rest = rest.select(F.col("id").alias("a"), "b")
+
+    many = apart.where(F.col("holders") > FEW)
+    differing = _differences(many.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), docs, percent)
+    differing = stage(differing.join(many.select("id", "n", "component").distinct(), "id"), "differing")
+    keys = differing.groupBy("key").agg(*ranges).where("low < high").select("key")
     shared = stage(differing.join(keys, "key"), "shared")
     other = shared.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("with"), F.col("near").alias("near_b"), F.col("deep").alias("deep_b"))
-    rest = shared.join(other, "key").where((F.col("id") < F.col("b")) & (F.col("component") != F.col("with")) & close("n", "m"))
-    rest = rest.where((~F.col("deep") | F.col("near_b")) & (~F.col("deep_b") | F.col("near"))).select(F.col("id").alias("a"), "b").distinct()
+    alike = shared.join(other, "key").where((F.col("id") < F.col("b")) & (F.col("component") != F.col("with")) & close("n", "m"))
+    alike = alike.where((~F.col("deep") | F.col("near_b")) & (~F.col("deep_b") | F.col("near"))).select(F.col("id").alias("a"), "b")
+    rest = rest.union(alike).distinct()
     done = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     rest = rest.join(done, ["a", "b"], "left_anti")
     links = stage(links.union(_compare(rest, docs, classes, percent)), "links")

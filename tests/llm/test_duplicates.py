@@ -37,7 +37,10 @@ def docs(spark, texts):
     return spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], SCHEMA)
 
 
-def test_groups_of_near_duplicates(docs, texts):
+@pytest.mark.parametrize("few", [jaccard.FEW, 1])
+def test_groups_of_near_duplicates(docs, texts, monkeypatch, few):
+    monkeypatch.setattr(jaccard, "FEW", few)
+
     def shingles(text):
         words = (text or "").lower().split()
         return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()

@@ -12,7 +12,8 @@ differ in how they arrange the others.
    Each is first compared with one of them only, the one that has most in
    common with others.  In a group of edited copies that is the least edited
    one, so most of the group is settled without listing its pairs.
-3. Candidates that are still in different groups after that are told apart by
+3. Candidates that are still in different groups after that are all compared
+   if few texts hold the shingle.  Those of frequent shingles are told apart by
    how they differ from the text both were compared with: if they are linked,
    they share some of these differences (``difference_prefix``).  Edited copies
    of one text have few in common, so hardly any of their pairs are listed.
@@ -40,8 +41,9 @@ CELLS = 1 << 22
 PARTS = 64
 ORDERS = (0, 0x5851F42D4C957F2D, 0x14057B7EF767814F)
 TOGETHER = 64
-# Holders of a shingle up to which its pairs are simply listed: at most half as many pairs each.
-FEW = 32
+# Holders of a shingle up to which its pairs are simply listed, at most half as many for each.
+# The other way takes a row for each shingle of a difference prefix, usually more than a hundred.
+FEW = 256
 
 
 def _survey(docs: DataFrame) -> DataFrame:
@@ -298,10 +300,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     rest = rest.select(F.col("id").alias("a"), "b")
 
     many = apart.where(F.col("holders") > FEW)
-    differing = _differences(many.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), docs, percent)
-    differing = stage(differing.join(many.select("id", "n", "component").distinct(), "id"), "differing")
-    keys = differing.groupBy("key").agg(*ranges).where("low < high").select("key")
-    shared = stage(differing.join(keys, "key"), "shared")
+    differing = stage(_differences(many.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), docs, percent), "differing")
+    keys = differing.groupBy("key").count().where("count > 1").select("key")
+    shared = stage(differing.join(keys, "key").join(many.select("id", "n", "component").distinct(), "id"), "shared")
     other = shared.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("with"), F.col("near").alias("near_b"), F.col("deep").alias("deep_b"))
     alike = shared.join(other, "key").where((F.col("id") < F.col("b")) & (F.col("component") != F.col("with")) & close("n", "m"))
     alike = alike.where((~F.col("deep") | F.col("near_b")) & (~F.col("deep_b") | F.col("near"))).select(F.col("id").alias("a"), "b")

@@ -37,7 +37,7 @@ def docs(spark, texts):
     return spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], SCHEMA)
 
 
-@pytest.mark.parametrize("few", [jaccard.FEW, 1])
+@pytest.mark.parametrize("few", [jaccard.FEW, 4, 1])
 def test_groups_of_near_duplicates(docs, texts, monkeypatch, few):
     monkeypatch.setattr(jaccard, "FEW", few)
 

@@ -20,7 +20,8 @@ differ in how they arrange the others.
 
 Pairs whose sizes or numbers of shared prefix shingles rule a link out are
 dropped before any text is fetched.  A comparison intersects the prefixes
-under the other orders first and the whole sets last.  Components of the links follow by passing on smallest ids.
+under the other orders first and the whole sets last.  Components of the links
+follow by passing on smallest ids.
 """
 
 from __future__ import annotations
@@ -293,11 +294,13 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     placed = held.join(groups, "id", "left").select("token", "id", "n", F.col("hub.id").alias("hub"), F.coalesce("component", "id").alias("component"))
     ranges = F.min("component").alias("low"), F.max("component").alias("high")
     mixed = placed.where("id != hub").groupBy("token").agg(*ranges, F.count("*").alias("holders")).where("low < high")
-    apart = stage(placed.where("id != hub").join(mixed.select("token", "holders"), "token"), "apart")
+    more = F.count_if(F.col("holders") > FEW).over(Window.partitionBy("id"))
+    apart = stage(placed.where("id != hub").join(mixed.select("token", "holders"), "token").withColumn("more", more), "apart")
     few = apart.where(F.col("holders") <= FEW)
-    other = few.select("token", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("with"))
+    other = few.select("token", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("with"), F.col("more").alias("more_b"))
     rest = few.join(other, "token").where((F.col("id") < F.col("b")) & (F.col("component") != F.col("with")) & close("n", "m"))
-    rest = rest.select(F.col("id").alias("a"), "b")
+    rest = rest.groupBy(F.col("id").alias("a"), "b", "n", "m", F.least("more", "more_b").alias("more")).count()
+    rest = rest.withColumn("most", F.col("count") + F.col("more")).where(_may_reach("most", "n", "m", percent)).select("a", "b")
 
     many = apart.where(F.col("holders") > FEW)
     differing = stage(_differences(many.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), docs, percent), "differing")

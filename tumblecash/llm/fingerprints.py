@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tumblecash.llm.common import read_documents, stage, texts
+from tumblecash.llm.common import let, read_documents, stage, texts
 
 LENGTH = 8
 SLOTS = 64
@@ -47,17 +47,17 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     White space counts as one blank, and not at all at either end.  The last
     runs of a text are shorter.
     """
-    runs, firsts, repeats, numbered, slots = (f"_{name}_{step}" for step in ("runs", "firsts", "repeats", "numbered", "slots"))
-    r, f, again, n, s = map(F.col, (runs, firsts, repeats, numbered, slots))
+    runs, repeats, numbered, slots = (f"_{name}_{step}" for step in ("runs", "repeats", "numbered", "slots"))
+    r, again, n, s = map(F.col, (runs, repeats, numbered, slots))
     # A hash in the upper half of a long and the position in the lower half sort as pairs do.
     packed = lambda run, i: _high(F.xxhash64(run)).bitwiseOR(i.cast("long"))
-    changes = lambda i: (i == 0) | (_high(F.get(r, i)) != _high(F.get(r, i - 1)))
     # Arrays that can't hold nulls are sorted several times faster.
     at = lambda i: F.coalesce(F.get(r, i), F.lit(0).cast("long"))
+    repeats_one = lambda i: F.shiftrightunsigned(F.get(r, i).bitwiseXOR(F.get(r, i - 1)), 32) == 0
 
-    def repeat(i: Column, j: Column) -> Column:
-        """The hash for a repeated run: ``i - j`` different runs begin before it, the last of them is its own."""
-        return _high(F.xxhash64(_high(at(i)), i - F.get(f, i - j - 1))).bitwiseOR(_low(at(i)))
+    def renumbered(firsts: Column) -> Column:
+        """The hashes for repeated runs: ``i - j`` different runs begin before one, the last of them is its own."""
+        return F.transform(again, lambda i, j: _high(F.xxhash64(_high(at(i)), i - F.get(firsts, i - j - 1))).bitwiseOR(_low(at(i))))
 
     opens = lambda i: (i == 0) | (_slot(F.get(n, i)) != _slot(F.get(n, i - 1)))
 
@@ -70,17 +70,22 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
         inorder = F.when(_low(a) <= _low(b), F.xxhash64(_high(a), _high(b))).otherwise(F.xxhash64(_high(b), _high(a)))
         return inorder.bitwiseAND(F.lit(0xFFFF)).cast("int")
 
+    def two_smallest(different: Column) -> Column:
+        """The first two hashes of each range; a pair never needs another one."""
+        third = lambda x, i: _slot(x) == _slot(F.get(different, i - 2))
+        return F.filter(different, lambda x, i: ~F.coalesce(third(x, i), F.lit(False)))
+
     indices = lambda values: F.when(F.size(values) > 0, F.sequence(F.lit(0), F.size(values) - 1)).otherwise(F.array().cast("array<int>"))
     chosen = F.flatten(F.transform(s, repeated))
     return (
         rows.withColumn(runs, F.sort_array(F.transform(F.regexp_extract_all(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), _SPACE, " ")), F.lit(_RUNS), 1), packed)))
-        .withColumn(firsts, F.filter(indices(r), changes))
-        .withColumn(repeats, F.filter(indices(r), lambda i: ~changes(i)))
-        .withColumn(numbered, F.sort_array(F.concat(F.transform(f, at), F.transform(again, repeat))))
+        .withColumn(repeats, F.filter(indices(r), repeats_one))
+        # ``let`` keeps what is used once, but within a lambda, from being computed for each element.
+        .withColumn(numbered, F.sort_array(F.concat(let(F.array_except(r, F.transform(again, at)), two_smallest), let(F.array_except(indices(r), again), renumbered))))
         .withColumn(slots, F.filter(indices(n), opens))
         # Ranges after the last hash go on with the first one.
         .withColumn(name, F.when(F.size(n) > 0, F.transform(F.slice(F.concat(chosen, F.array_repeat(F.lit(0), SLOTS)), 1, SLOTS), pair)).otherwise(F.array().cast("array<int>")))
-        .drop(runs, firsts, repeats, numbered, slots)
+        .drop(runs, repeats, numbered, slots)
     )
 
 

@@ -81,6 +81,30 @@ def test_loose_forms_go_whatever_else_the_corpus_holds(spark):
     assert got[len(loose) :] == orders
 
 
+def test_added_spans_are_the_best_of_overlapping_ones(spark):
+    """The addresses, numbers and tokens are made up."""
+    rng = random.Random(8)
+    parts = ["a.b@c.org", "x1 [at] y22 [dot] com", "555-010-9999", "token=", "ab12_cd34-ef56-gh78-ij90", "0123456789", "10.0.0.1", " ", "-", "@", "é"]
+    docs = _docs(spark, [None, "", *["".join(rng.choices(parts, k=20)) for _ in range(80)]])
+    found = docs.select("doc_id", pii._found(F.coalesce("text", F.lit(""))).alias("found"))
+    chosen = pii.learn_cells(found)
+    overlap = lambda a, b: a["start"] < b["end"] and b["start"] < a["end"]
+    want = {}
+    for r in found.collect():
+        base, candidates = r["found"]["base"], r["found"]["candidates"]
+        free = [(-(1.0 if c["true"] else chosen[c["cell"]]), c["start"], c["kind"], c) for c in candidates if (c["true"] or c["cell"] in chosen) and not any(overlap(b, c) for b in base)]
+        want[r["doc_id"]] = sorted((a[1], a[2]) for a in free if not any(overlap(a[3], b[3]) and b[:3] < a[:3] for b in free))
+    got = {r["doc_id"]: sorted((s["start"], s["kind"]) for s in r["added"]) for r in pii.detect_personal_data(docs).collect()}
+    assert got == want and any(want.values())
+
+
+def test_long_texts_full_of_addresses(spark):
+    """The addresses are made up."""
+    text = lambda email, ip: " ".join(f"é{i} {email.format(i)}, {ip.format(i % 256)}" for i in range(5000))
+    got = pii.redact(_docs(spark, [text("a{}@b.org", "10.0.{}.1")])).first()["text"]
+    assert got == text("[email]", "[ip]")
+
+
 def test_each_generator_has_its_own_threshold():
     number, secret = 0, 2 * pii.CELLS // 3
     assert set(pii.chosen_cells({number: (10, 1000), secret: (95, 5)})) == {secret}

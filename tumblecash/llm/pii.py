@@ -22,6 +22,7 @@ reaches the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -77,26 +78,46 @@ FEATURES = (("kind", 3), ("digits", 8), ("separators", 4), ("opening", 3), ("con
 CELLS = math.prod(n for _, n in FEATURES)
 PRECISION = 0.9
 ROUNDS = 40
+BLOCK_BITS = 12
+
+
+def _powers(values: Column) -> Column:
+    """The powers of two up to the size of ``values``, rising."""
+    return F.filter(F.array(*[F.lit(1 << k) for k in range(30)]), lambda step: step <= F.size(values))
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each value combined with all before it, over steps of doubling length."""
+
+    def double(done: Column, step: Column) -> Column:
+        return F.transform(done, lambda x, i: F.when(i < step, x).otherwise(combine(x, F.get(done, i - step))))
+
+    return let(values, lambda v: F.aggregate(_powers(v), v, double))
+
+
+def _below(values: Column, falling: Column, x: Column) -> Column:
+    """How many of the sorted ``values`` are smaller than ``x``, by halving; ``falling`` are their ``_powers``, reversed."""
+    return F.aggregate(falling, F.lit(0), lambda n, step: F.when(F.get(values, n + step - 1) < x, n + step).otherwise(n))
 
 
 def _spans(text: Column, pattern: str, needs: str) -> Column:
     """(start, end, match, before) of each match, leftmost first, in code points.
 
-    A start is the length of all that stands before it: the pieces between
-    the matches, and the earlier matches.  ``before`` is the piece before the
-    match.
+    An end is the length of all that stands up to it: the pieces between the
+    matches, and the matches.  ``before`` is the piece before the match.
     """
     none = F.array().cast("array<struct<start:int,end:int,match:string,before:string>>")
     pairs = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), 0).alias("match"), F.split(text, pattern, -1).alias("before"))
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
 
-    def add(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.char_length(pair["before"])
-        end = begin + F.char_length(pair["match"])
-        span = F.struct(begin.alias("start"), end.alias("end"), pair["match"].alias("match"), F.right(pair["before"], F.lit(40)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def placed(pairs: Column) -> Column:
+        def span(p: Column, end: Column) -> Column:
+            start = end - F.char_length(p["match"])
+            return F.struct(start.alias("start"), end.alias("end"), p["match"].alias("match"), F.right(p["before"], F.lit(40)).alias("before"))
 
-    found = F.aggregate(F.filter(pairs, lambda p: p["match"].isNotNull()), start, add)["spans"]
+        ends = _running(F.transform(pairs, lambda p: F.char_length(p["before"]) + F.char_length(p["match"])), lambda x, y: x + y)
+        return F.zip_with(pairs, ends, span)
+
+    found = let(F.filter(pairs, lambda p: p["match"].isNotNull()), placed)
     return F.coalesce(F.when(text.rlike(needs), found), none)
 
 
@@ -127,6 +148,22 @@ def _overlap(a: Column, b: Column) -> Column:
     return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
 
+def _cover(spans: Column) -> Column:
+    """What ``_touches`` needs to know of ``spans``: their starts in order, and how far those up to each one reach."""
+
+    def of(ordered: Column) -> Column:
+        reach = _running(F.transform(ordered, lambda s: s["end"]), F.greatest)
+        return F.struct(F.transform(ordered, lambda s: s["start"]).alias("starts"), reach.alias("reach"), F.reverse(_powers(ordered)).alias("falling"))
+
+    return let(F.array_sort(_plain(spans)), of)
+
+
+def _touches(cover: Column, span: Column) -> Column:
+    """Whether ``span`` overlaps any of the covered spans."""
+    begun = _below(cover["starts"], cover["falling"], span["end"])
+    return F.coalesce(F.get(cover["reach"], begun - 1) > span["start"], F.lit(False))
+
+
 def _cell(kind: str, span: Column) -> Column:
     """The number of the cell that a candidate's features put it in."""
     match = span["match"]
@@ -161,17 +198,17 @@ def _found(text: Column) -> Column:
     """``base`` spans and ``candidates`` with their cells and whether they count as true."""
     base = F.concat(*[_named(k, F.filter(_spans(text, p, _NEEDS[k]), lambda s: _passes(k, s["match"]))) for k, p in BASE.items()])
 
-    def proposed(known: Column) -> Column:
+    def proposed(known: Column, cover: Column) -> Column:
         def of(kind: str) -> Column:
             def candidate(s: Column) -> Column:
-                true = F.exists(known, lambda b: _overlap(b, s)) | _loosely_true(kind, s)
+                true = _touches(cover, s) | _loosely_true(kind, s)
                 return F.struct(F.lit(KINDS.index(kind)).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), _cell(kind, s).alias("cell"), true.alias("true"))
 
             return F.transform(_spans(text, GENERATORS[kind], _GENERATOR_NEEDS[kind]), candidate)
 
         return F.struct(known.alias("base"), F.concat(*[of(kind) for kind in GENERATORS]).alias("candidates"))
 
-    return let(base, proposed)
+    return let(base, lambda known: let(_cover(known), lambda cover: proposed(known, cover)))
 
 
 def _codes(cell: int) -> tuple[int, ...]:
@@ -240,16 +277,28 @@ def _added(found: Column, chosen: dict[int, float]) -> Column:
     scores = F.create_map(*[F.lit(x) for pair in chosen.items() for x in pair]) if chosen else F.lit(None).cast("map<int,double>")
     score = lambda c: F.when(c["true"], 1.0).otherwise(F.try_element_at(scores, c["cell"]))
     scored = F.transform(found["candidates"], lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end"), score(c).alias("score")))
-    free = F.filter(scored, lambda c: c["score"].isNotNull() & ~F.exists(found["base"], lambda b: _overlap(b, c)))
+    free = let(_cover(found["base"]), lambda cover: F.filter(scored, lambda c: c["score"].isNotNull() & ~_touches(cover, c)))
 
-    def best(spans: Column) -> Column:
+    def family(spans: Column, kind: str) -> Column:
+        """One generator's spans, which never overlap each other, with their starts and ends in order."""
+        mine = F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))
+        bounds = lambda own: [F.transform(own, lambda s: s[side]).alias(f"{side}s") for side in ("start", "end")]
+        return let(mine, lambda own: F.struct(own.alias("spans"), *bounds(own), F.reverse(_powers(own)).alias("falling")))
+
+    def best(spans: Column, families: Column) -> Column:
         def beaten(a: Column, b: Column) -> Column:
             first = (b["start"] < a["start"]) | ((b["start"] == a["start"]) & (b["kind"] < a["kind"]))
             return _overlap(a, b) & ((b["score"] > a["score"]) | ((b["score"] == a["score"]) & first))
 
-        return F.filter(spans, lambda a: ~F.exists(spans, lambda b: beaten(a, b)))
+        def beaten_by(a: Column, other: Column) -> Column:
+            ended = _below(other["ends"], other["falling"], a["start"] + 1)
+            begun = _below(other["starts"], other["falling"], a["end"])
+            near = let(ended, lambda n: F.slice(other["spans"], n + 1, F.greatest(begun - n, F.lit(0))))
+            return F.exists(near, lambda b: beaten(a, b))
+
+        return F.filter(spans, lambda a: ~F.exists(families, lambda other: beaten_by(a, other)))
 
-    return let(free, best)
+    return let(free, lambda spans: let(F.array(*[family(spans, kind) for kind in GENERATORS]), lambda families: best(spans, families)))
 
 
 def detect_personal_data(docs: DataFrame, precision: float = PRECISION) -> DataFrame:
@@ -284,17 +333,30 @@ def redact(docs: DataFrame, precision: float = PRECISION) -> DataFrame:
     chosen = learn_cells(texts(docs).select(_found(text).alias("found")), precision)
     names = F.array(*[F.lit(f"[{k}]") for k in KINDS])
 
-    def add(state: Column, s: Column) -> Column:
-        piece = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        name = F.when(s["start"] >= state["at"], F.get(names, s["kind"])).otherwise("")
-        return F.struct(F.greatest(s["end"], state["at"]).alias("at"), F.concat(state["out"], piece, name).alias("out"))
+    def replaced(spans: Column, reach: Column, blocks: Column) -> Column:
+        def part(s: Column, i: Column) -> Column:
+            """What stands between the spans so far and this one, and its name."""
+
+            def of(at: Column) -> Column:
+                block = F.shiftright(at, BLOCK_BITS)
+                near = F.array_join(F.slice(blocks, block + 1, F.shiftright(s["start"], BLOCK_BITS) - block + 1), "")
+                between = F.substring(near, at - F.shiftleft(block, BLOCK_BITS) + 1, s["start"] - at)
+                return F.when(s["start"] >= at, F.concat(between, F.get(names, s["kind"]))).otherwise("")
+
+            return let(F.coalesce(F.get(reach, i - 1), F.lit(0)), of)
+
+        rest = F.substring(text, F.element_at(reach, -1) + 1, F.char_length(text))
+        return F.concat(F.array_join(F.transform(spans, part), ""), rest)
 
-    def replaced(spans: Column) -> Column:
-        state = F.aggregate(F.array_sort(spans), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add)
-        return F.when(F.size(spans) == 0, text).otherwise(let(state, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text)))))
+    def redacted(spans: Column) -> Column:
+        # A text is cut into blocks, as finding a place in it means reading all before it.
+        blocks = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{1 << BLOCK_BITS}}}"), 0)
+        reach = _running(F.transform(spans, lambda s: s["end"]), F.greatest)
+        done = let(reach, lambda ends: let(blocks, lambda cut: replaced(spans, ends, cut)))
+        return F.when(F.size(spans) == 0, text).otherwise(done)
 
     spans = let(_found(text), lambda found: F.concat(_plain(found["base"]), _plain(_added(found, chosen))))
-    return docs.withColumn("text", F.when(text.isNotNull(), let(spans, replaced)))
+    return docs.withColumn("text", F.when(text.isNotNull(), let(F.array_sort(spans), redacted)))
 
 
 def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:

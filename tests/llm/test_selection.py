@@ -185,3 +185,15 @@ def test_best_vectors_match_brute_force(spark):
         best = sorted((-sum(a * b for a, b in zip(known[q], v, strict=False)), i) for i, v in known.items() if i != q)[:5]
         want |= {(q, k + 1, i, -s) for k, (s, i) in enumerate(best)}
     assert set(map(tuple, got)) == want
+
+
+def test_vector_blocks_are_never_broadcast(spark, monkeypatch):
+    """Blocks repeat all vectors, so they would not fit one machine.  Large query blocks give the same matches."""
+    rows = spark.range(300).selectExpr("id as vec_id", "array(sin(id), cos(3 * id)) as embedding")
+    monkeypatch.setattr(topk, "CANDIDATE_BLOCK", 50)
+    monkeypatch.setattr(topk, "QUERY_BLOCK", 10)
+    search = lambda: topk.top_k(topk.usable_vectors(rows), F.col("vec_id") % 5 == 0)
+    small = search()
+    assert "BroadcastExchange" not in small._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(topk, "MEETINGS", 1)
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, search().collect()))

@@ -28,6 +28,8 @@ K = 5
 SCALE = 256
 QUERY_BLOCK = 1024
 CANDIDATE_BLOCK = 8192
+# With so many meetings there is work for all tasks, and blocks of queries grow instead: each needs a copy of all candidates.
+MEETINGS = 64
 
 
 def usable_vectors(rows: DataFrame, scale: int = SCALE) -> DataFrame:
@@ -104,13 +106,16 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = K) -> DataFrame:
     vectors = stage(vectors, "vectors")
     facts = vectors.agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("width"), F.count(F.when(is_query, 1)).alias("queries")).first()
     width = facts["width"] or 1
-    queries = _blocks(vectors.where(is_query), QUERY_BLOCK, facts["queries"], 1)
+    met = max(1, -(-facts["n"] // CANDIDATE_BLOCK))
+    query_block = min(CANDIDATE_BLOCK, max(QUERY_BLOCK, facts["queries"] * met // MEETINGS))
+    queries = _blocks(vectors.where(is_query), query_block, facts["queries"], 1)
     candidates = _blocks(vectors, CANDIDATE_BLOCK, facts["n"], 2)
     every = lambda count, size: F.explode(F.sequence(F.lit(0), F.lit(max(1, -(-count // size)) - 1)))
     # Both sides name the meeting by its two blocks, so each meeting can run anywhere.
     left = queries.select(F.col("rows").alias("queries"), F.col("block").alias("own"), every(facts["n"], CANDIDATE_BLOCK).alias("theirs"))
-    right = candidates.select("rows", F.col("block").alias("theirs"), every(facts["queries"], QUERY_BLOCK).alias("own"))
-    pairs = left.join(right, ["own", "theirs"])
+    right = candidates.select("rows", F.col("block").alias("theirs"), every(facts["queries"], query_block).alias("own"))
+    # Blocks are far larger than Spark estimates from the files, so neither side may be broadcast.
+    pairs = left.join(right.hint("merge"), ["own", "theirs"])
 
     def matrix(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         rows = column.flatten()

@@ -36,6 +36,11 @@ def _low(x: Column) -> Column:
     return x.bitwiseAND(F.lit(_LOW))
 
 
+def _apart(x: Column, y: Column) -> Column:
+    """Whether two hashes fall into different ranges."""
+    return F.shiftrightunsigned(x.bitwiseXOR(y), 64 - SLOTS.bit_length() + 1) != 0
+
+
 def _slot(x: Column) -> Column:
     return (F.shiftright(x, 64 - SLOTS.bit_length() + 1) + SLOTS // 2).cast("int")
 
@@ -59,7 +64,7 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
         """The hashes for repeated runs: ``i - j`` different runs begin before one, the last of them is its own."""
         return F.transform(again, lambda i, j: _high(F.xxhash64(_high(at(i)), i - F.get(firsts, i - j - 1))).bitwiseOR(_low(at(i))))
 
-    opens = lambda i: (i == 0) | (_slot(F.get(n, i)) != _slot(F.get(n, i - 1)))
+    opens = lambda i: (i == 0) | _apart(F.get(n, i), F.get(n, i - 1))
 
     def repeated(i: Column, j: Column) -> Column:
         before = F.when(j == 0, -1).otherwise(_slot(F.get(n, F.get(s, j - 1))))
@@ -72,8 +77,7 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
 
     def two_smallest(different: Column) -> Column:
         """The first two hashes of each range; a pair never needs another one."""
-        third = lambda x, i: _slot(x) == _slot(F.get(different, i - 2))
-        return F.filter(different, lambda x, i: ~F.coalesce(third(x, i), F.lit(False)))
+        return F.filter(different, lambda x, i: (i < 2) | _apart(x, F.get(different, i - 2)))
 
     indices = lambda values: F.when(F.size(values) > 0, F.sequence(F.lit(0), F.size(values) - 1)).otherwise(F.array().cast("array<int>"))
     chosen = F.flatten(F.transform(s, repeated))

@@ -27,7 +27,6 @@ from tumblecash.schema import ACCEPTED, SKIPPED_NULL, WITHDRAWAL_FIELDS
 
 _CORRUPT = "_corrupt_record"
 
-_STRING_SCHEMA = f"name STRING, accountNumber STRING, amountToWithDraw STRING, atmLocation STRING, {_CORRUPT} STRING"
 
 # Every field is parsed as a variant, which keeps the JSON token type
 # (string, number, boolean, object, array or null) next to its value.
@@ -73,6 +72,10 @@ _QUOTED_NUMBER = r"^\s*(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|
 _FIRST_OBJECT = r'(?s)^\s*\{(?:[^"}]++|"(?:[^"\\]++|\\.)*+")*+\}'
 
 
+# A message up to the first single quote outside a string, string that does not end, or raw control character.
+_STRICT_START = r'''(?s)^(?:[^"'\x00-\x1F]|[\t\n\r]|"(?:[^"\\\x00-\x1F]|\\.)*+")*+'''
+
+
 def _number_as_written(message: Column, field: str, parsed: Column) -> Column:
     """The digits of a numeric ``field`` as they stand in the message's object, its last value if repeated.
 
@@ -172,7 +175,8 @@ def decode_messages(df: DataFrame, value_col: str = "value", any_keys: bool = Fa
     corrupt = m[_CORRUPT].isNotNull()
     # A variant can't hold an object that repeats a key, which is valid JSON:
     # inside a field it has the wrong type, inside an array there is no object.
-    nested = whole.isNull() & F.from_json(t, _STRING_SCHEMA, _PARSE_OPTIONS)[_CORRUPT].isNull()
+    # Listing the keys reads the object to its end, and would take single quotes and control characters too.
+    nested = whole.isNull() & F.json_object_keys(F.regexp_extract(t, _STRICT_START, 0)).isNotNull()
 
     outcome = (
         F.when(raw.isNull() | (F.octet_length(raw) == 0), F.lit("empty"))

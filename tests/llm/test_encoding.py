@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 
@@ -40,6 +41,12 @@ def test_ids_and_text_match_the_library(library, texts):
         assert encoder.decode(ids) == library.decode(want, skip_special_tokens=False)
 
 
+def test_long_batches_are_handed_on_in_parts():
+    rows = pa.RecordBatch.from_pydict({"text": ["a" * n for n in (10, 0, 90, 1, 500, 3, 0)]})
+    parts = [p.column("text").to_pylist() for p in bpe.slices(rows, "text", most_bytes=100)]
+    assert [[len(t) for t in p] for p in parts] == [[10, 0, 90], [1], [500], [3, 0]]
+
+
 def test_cuts_follow_the_content():
     rng = np.random.default_rng(1)
     data = rng.integers(97, 123, 60_000).astype(np.uint8)

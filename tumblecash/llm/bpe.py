@@ -14,6 +14,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tumblecash.llm.common import read_documents, texts
 from tumblecash.session import ship_package
 
+if TYPE_CHECKING:
+    import pyarrow as pa
+
 TOKENIZER = "byte_bpe_50k.json"
 
 # Unicode white space, as the tokenizer's split pattern sees it.
@@ -205,6 +209,23 @@ def piece_table(path: str) -> list[bytes]:
     return [pieces.get(i, b"") for i in range(max(pieces) + 1)]
 
 
+def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts whose texts in ``column`` have at most ``most_bytes`` together, or are one text.
+
+    What is made of a part is handed on before the next one, so a worker's
+    memory does not grow with the number of rows that Spark puts in a batch.
+    """
+    import pyarrow.compute as pc
+
+    start = size = 0
+    for row, length in enumerate(pc.binary_length(batch.column(column)).to_pylist()):
+        if row > start and size + length > most_bytes:
+            yield batch.slice(start, row - start)
+            start, size = row, 0
+        size += length
+    yield batch.slice(start)
+
+
 def encode_documents(docs: DataFrame, tokenizer: str, keep_ids: bool = False) -> DataFrame:
     """Encode each text and decode it again.
 
@@ -220,21 +241,22 @@ def encode_documents(docs: DataFrame, tokenizer: str, keep_ids: bool = False) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(tokenizer)
         for batch in batches:
-            rows: dict[str, list] = {"n_tokens": [], "ids_sha256": [], "decoded_sha256": [], "ids": [], "decoded": []}
-            for text in batch.column("text"):
-                ids = encoder.encode(text.as_py())
-                decoded = encoder.decode(ids)
-                rows["n_tokens"].append(len(ids))
-                rows["ids_sha256"].append(hashlib.sha256(ids.tobytes()).hexdigest())
-                rows["decoded_sha256"].append(hashlib.sha256(decoded.encode("utf-8")).hexdigest())
+            for part in slices(batch, "text"):
+                rows: dict[str, list] = {"n_tokens": [], "ids_sha256": [], "decoded_sha256": [], "ids": [], "decoded": []}
+                for text in part.column("text"):
+                    ids = encoder.encode(text.as_py())
+                    decoded = encoder.decode(ids)
+                    rows["n_tokens"].append(len(ids))
+                    rows["ids_sha256"].append(hashlib.sha256(ids.tobytes()).hexdigest())
+                    rows["decoded_sha256"].append(hashlib.sha256(decoded.encode("utf-8")).hexdigest())
+                    if keep_ids:
+                        rows["ids"].append(ids.astype(np.int32))
+                        rows["decoded"].append(decoded)
+                columns = {"doc_id": part.column("doc_id"), "n_tokens": pa.array(rows["n_tokens"], pa.int64())}
+                columns |= {k: pa.array(rows[k], pa.string()) for k in ("ids_sha256", "decoded_sha256")}
                 if keep_ids:
-                    rows["ids"].append(ids.astype(np.int32))
-                    rows["decoded"].append(decoded)
-            columns = {"doc_id": batch.column("doc_id"), "n_tokens": pa.array(rows["n_tokens"], pa.int64())}
-            columns |= {k: pa.array(rows[k], pa.string()) for k in ("ids_sha256", "decoded_sha256")}
-            if keep_ids:
-                columns |= {"ids": pa.array(rows["ids"], pa.list_(pa.int32())), "decoded": pa.array(rows["decoded"], pa.string())}
-            yield pa.RecordBatch.from_pydict(columns)
+                    columns |= {"ids": pa.array(rows["ids"], pa.list_(pa.int32())), "decoded": pa.array(rows["decoded"], pa.string())}
+                yield pa.RecordBatch.from_pydict(columns)
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     return texts(docs).mapInArrow(run, schema + (", ids array<int>, decoded string" if keep_ids else ""))

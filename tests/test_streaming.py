@@ -103,6 +103,24 @@ def test_ingest_stream_copies_across_batches(spark, odd, scratch):
     assert quarantine.count() == want.count()
 
 
+@pytest.mark.parametrize("job", ["ingest_json_stream"])
+def test_message_batches_are_not_kept_in_memory(spark, scratch, monkeypatch, job):
+    rows = spark.range(20).selectExpr(
+        "cast(null as binary) key", "cast('null' as binary) value", "'t' topic", "0 partition", "id offset", "timestamp'2026-01-01' timestamp", "0 timestampType"
+    )
+    rows.write.parquet(os.path.join(scratch, "feed"))
+    kept = []
+    fresh = S.SeenRecords.fresh
+
+    def watched(self, batch, batch_id):
+        kept.append(batch.is_cached)
+        return fresh(self, batch, batch_id)
+
+    monkeypatch.setattr(S.SeenRecords, "fresh", watched)
+    getattr(S, job)(spark, scratch, source=input_endpoint(path=os.path.join(scratch, "feed")))
+    assert kept == [False]
+
+
 def test_message_source_replay(spark, odd, scratch):
     src = os.path.join(scratch, "src")
     table = pq.read_table(f"{odd}/atm_messages.parquet")

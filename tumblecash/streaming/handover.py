@@ -24,7 +24,6 @@ from tumblecash.streaming.sinks import (
     SeenRecords,
     WindowTotals,
     batch_folder,
-    foreach_batch,
     is_written,
     message_stream,
     read_batch,
@@ -100,7 +99,7 @@ def start_from_history(
     writer = (
         records.writeStream.outputMode("append")
         .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
-        .foreachBatch(foreach_batch(sink))
+        .foreachBatch(sink)
     )
     return start_stream(writer, trigger_seconds)
 

@@ -103,7 +103,7 @@ def test_ingest_stream_copies_across_batches(spark, odd, scratch):
     assert quarantine.count() == want.count()
 
 
-@pytest.mark.parametrize("job", ["ingest_json_stream"])
+@pytest.mark.parametrize("job", ["ingest_json_stream", "message_source_replay"])
 def test_message_batches_are_not_kept_in_memory(spark, scratch, monkeypatch, job):
     rows = spark.range(20).selectExpr(
         "cast(null as binary) key", "cast('null' as binary) value", "'t' topic", "0 partition", "id offset", "timestamp'2026-01-01' timestamp", "0 timestampType"

@@ -73,6 +73,19 @@ def test_corrected_totals(spark, odd, scratch):
     assert {(r.topic, r.partition, r.offset): r.repeats_offset for r in listed} == {k: o["offset"] for k, o in repeats.items()}
 
 
+def test_decoded_rows_are_kept_while_retries_are_found(spark, odd, scratch, monkeypatch):
+    """Finding retries reads its rows several times, which must not decode the messages again."""
+    kept = []
+
+    def seen(rows):
+        kept.append(rows.storageLevel.useDisk)
+        return with_retries(rows)
+
+    monkeypatch.setattr("tumblecash.plans.corrected.with_retries", seen)
+    corrected_daily_totals_job(spark, odd, run_dir=scratch)
+    assert kept == [True]
+
+
 @pytest.mark.parametrize("bits", [0, 1, 2, 20])
 def test_retries_across_blocks(spark, bits):
     """Made-up payloads: runs of retries longer than a block of offsets, one too late, one older than its original."""

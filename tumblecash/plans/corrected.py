@@ -51,6 +51,7 @@ def corrected_daily_totals_job(
         .withColumn("recovered", F.coalesce(recovered, F.lit(False)))
         .withColumn("accountNumber", F.when(F.col("recovered"), F.col("_key_account")).otherwise(F.col("accountNumber")))
         .select(*DECODED_COLUMNS, F.when(rejected, F.col("value")).alias("value"), "outcome", "payload", "recovered")
+        .persist()  # finding retries reads the rows several times
     )
     marked = with_retries(rows).drop("payload").persist()
     try:
@@ -71,3 +72,4 @@ def corrected_daily_totals_job(
         return written
     finally:
         marked.unpersist()
+        rows.unpersist()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 import random
 import time
@@ -19,6 +20,7 @@ from tumblecash.plans import text as X
 from tumblecash.sources.queue import input_endpoint
 from tumblecash.streaming import jobs as S
 from tumblecash.streaming import wallclock
+from tumblecash.streaming.sinks import read_batches
 
 UTC = dt.timezone.utc
 
@@ -283,6 +285,36 @@ def test_live_job_reads_what_comes_and_survives_a_stop(spark, scratch):
     assert [r.amountToWithDraw for r in spark.read.parquet(f"{work}/summaries").collect()] == [7.0]
 
 
+def test_live_job_remembers_records_by_blocks(spark, scratch):
+    """Made-up messages, one landing again in a later batch: it counts once, and state holds far fewer entries than records."""
+    path, work = os.path.join(scratch, "atm_messages.parquet"), os.path.join(scratch, "work")
+    message = b'{"name":"n","accountNumber":%d,"amountToWithDraw":1.0}'
+    _messages(f"{path}/first.parquet", [message % (i % 3) for i in range(600)])
+    query = wallclock.start_wall_clock_windows(spark, input_endpoint(path=path), work, window_seconds=4, starting="earliest", state_partitions=2)
+
+    def wait_for(done):
+        for _ in range(300):
+            if query.exception() is not None or done():
+                break
+            time.sleep(0.2)
+        assert done()
+
+    def published(account):
+        batches = read_batches(spark, f"{work}/summaries")
+        return batches is not None and batches.where(F.col("accountNumber") == account).count() > 0
+
+    wait_for(lambda: published(0))
+    _messages(f"{path}/again.parquet", [message % 2, b'{"accountNumber":7,"amountToWithDraw":"NaN"}'], first=599)
+    wait_for(lambda: published(7))
+    written = sum(s["numRowsUpdated"] for p in query.recentProgress for s in p["stateOperators"])
+    query.stop()
+    totals = {}
+    for r in read_batches(spark, f"{work}/summaries").collect():
+        totals[r.accountNumber] = totals.get(r.accountNumber, 0.0) + r.amountToWithDraw
+    assert math.isnan(totals.pop(7)) and totals == {0: 200.0, 1: 200.0, 2: 200.0}
+    assert written < 100
+
+
 def test_streams_read_folders_by_address(spark, odd, scratch):
     """A table folder named by an address gives the same rows as by its plain path."""
     folder = os.path.join(scratch, "tables", "text_lines.parquet")

@@ -5,8 +5,8 @@ the window of the wall-clock time at which it was read, and a window's
 summary is published once the clock has passed the window's end, even if no
 further input comes.
 
-Records are dealt over parts whatever their account, so a busy account is
-not one task's work.  Each part keeps its totals of the open windows in state
+Records are dealt over parts by their offsets whatever their account, so a
+busy account is not one task's work and copies of a record meet.  Each part keeps its totals of the open windows in state
 and a timer for each window's end.  Spark runs a micro-batch at every trigger
 while such timers are in use, so they fire on quiet input too.  All parts of a
 window fire in the same micro-batch, whose sink adds them up.
@@ -17,17 +17,21 @@ the trigger interval; keep the trigger well under the window.
 
 from __future__ import annotations
 
+import itertools
 import os
 import time
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from typing import TYPE_CHECKING
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from tumblecash.functions.codec import decode_messages, withdrawal_json
-from tumblecash.operators.ingest import RECORD_ID, require_valid
+from tumblecash.operators.ingest import require_valid
 from tumblecash.plans.common import MESSAGES
 from tumblecash.schema import ACCEPTED, QUARANTINE_COLUMNS, SKIPPED_NULL, WINDOW_SECONDS
 from tumblecash.session import new_run_dir, ship_package
@@ -35,27 +39,41 @@ from tumblecash.sources.queue import QueueEndpoint, as_queue_records, input_endp
 from tumblecash.sources.tables import table_path
 from tumblecash.streaming.sinks import STATE_PARTITIONS, foreach_batch, message_stream, read_batches, state_settings, write_batch_once
 
+if TYPE_CHECKING:
+    import pyarrow as pa
+
 SUMMARY = (
     "window_start timestamp, window_end timestamp, accountNumber int, name string, amountToWithDraw double, "
     "atmLocation string, value binary"
 )
-# What comes out of a window that fired, or of a rejected record.
-_FIRED = (
-    "start_ms long, accountNumber int, name string, amountToWithDraw double, read_ms long, "
-    "topic string, partition int, offset long, timestamp timestamp, value binary, reason string"
-)
-
-
-def _fired(**fields) -> Row:
-    return Row(**{f.split()[0]: fields.get(f.split()[0]) for f in _FIRED.split(", ")})
+# What comes out of a window that fired, or, with a reason, of a rejected record.
+_FIRED = {
+    "start_ms": "long",
+    "accountNumber": "int",
+    "name": "string",
+    "amountToWithDraw": "double",
+    "read_ms": "long",
+    "topic": "string",
+    "partition": "int",
+    "offset": "long",
+    "sent_us": "long",
+    "value": "binary",
+    "reason": "string",
+}
+# Neighbouring offsets of a queue partition whose records are remembered together.
+BLOCK = 4096
+# Blocks held in memory while a micro-batch is read.
+_HELD = 8192
 
 
 class OpenWindows(StatefulProcessor):
     """Totals of the open windows of one part of the records, emitted when a window's timer fires.
 
-    Each micro-batch appends one entry per account, so nothing stored is read
-    before the window ends.  Rejected records have no window and are handed on
-    at once.
+    Records come as packed tables.  Each adds one entry with its accounts'
+    totals, so nothing stored is read before the window ends.  The records
+    taken are kept as one bit each, in blocks of neighbouring offsets, so a
+    copy counts once whenever it lands.  Rejected records have no window and
+    are handed on at once.
     """
 
     def __init__(self, window_ms: int) -> None:
@@ -63,44 +81,100 @@ class OpenWindows(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.totals = handle.getListState(
-            "totals", "start long, account int, total double, name string, read_ms long, partition int, offset long"
-        )
+        self.totals = handle.getListState("totals", "start long, accounts binary")
+        self.taken = handle.getMapState("taken", "block string", "bits binary")
+
+    def _keep(self, held: dict[str, np.ndarray]) -> None:
+        for block, bits in held.items():
+            self.taken.updateValue((block,), (np.packbits(bits).tobytes(),))
+        held.clear()
+
+    def _fresh(self, rows: pd.DataFrame, held: dict[str, np.ndarray]) -> pd.DataFrame:
+        """The rows of records not taken before, each once."""
+        if len(held) > _HELD:
+            self._keep(held)
+        codes, blocks = pd.factorize(rows["block"])
+        places = rows["place"].to_numpy()
+        for block in blocks:
+            if block not in held:
+                known = self.taken.getValue((block,))
+                held[block] = np.zeros(BLOCK, dtype=bool) if known is None else np.unpackbits(np.frombuffer(known[0], dtype=np.uint8)).astype(bool)
+        bits = np.stack([held[block] for block in blocks])
+        first = np.unique(codes * BLOCK + places, return_index=True)[1]
+        first = first[~bits[codes[first], places[first]]]
+        bits[codes[first], places[first]] = True
+        for block, now in zip(blocks, bits, strict=True):
+            held[block][:] = now
+        return rows.iloc[first]
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         now = timerValues.getCurrentProcessingTimeInMs()
         start = now - now % self.window_ms
-        totals: dict[int, tuple] = {}
-        for row in rows:
-            if row.reason is not None:
-                yield _fired(**{c: row[c] for c in QUARANTINE_COLUMNS})
-                continue
-            total, name, last = totals.get(row.accountNumber, (0.0, None, None))
-            if last is None or (row.partition, row.offset) > last:
-                name, last = row.name, (row.partition, row.offset)
-            totals[row.accountNumber] = total + row.amountToWithDraw, name, last
-        if totals:
-            self.handle.registerTimer(start + self.window_ms)
-            self.totals.appendList([(start, account, total, name, now, *last) for account, (total, name, last) in totals.items()])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        held: dict[str, np.ndarray] = {}
+        for records in itertools.chain.from_iterable(table["records"] for table in rows):
+            fresh = self._fresh(_unpacked(records), held)
+            rejected = fresh["reason"].notna()
+            if rejected.any():
+                yield fresh[rejected].assign(start_ms=start, accountNumber=0, amountToWithDraw=0.0, read_ms=now)[list(_FIRED)]
+            accepted = fresh[~rejected]
+            if len(accepted):
+                self.handle.registerTimer(start + self.window_ms)
+                self.totals.appendValue((start, _packed(_account_totals(accepted).assign(start_ms=start, read_ms=now))))
+        self._keep(held)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         start = expiredTimerInfo.getExpiryTimeInMs() - self.window_ms
-        entries = [tuple(e) for e in self.totals.get()]
-        later = [e for e in entries if e[0] != start]
+        later = []
+        for first, accounts in self.totals.get():
+            if first == start:
+                yield _unpacked(accounts).assign(topic=None, sent_us=0, value=None, reason=None)[list(_FIRED)]
+            else:
+                later.append((first, bytes(accounts)))
         if later:
             self.totals.put(later)
         else:
             self.totals.clear()
-        for first, account, total, name, read_ms, partition, offset in entries:
-            if first == start:
-                yield _fired(
-                    start_ms=start, accountNumber=account, name=name, amountToWithDraw=total, read_ms=read_ms, partition=partition, offset=offset
-                )
 
     def close(self) -> None:
         pass
 
 
+def _account_totals(rows: pd.DataFrame) -> pd.DataFrame:
+    """Each account's total, and the name, partition and offset of its last record."""
+    accounts, of = np.unique(rows["accountNumber"].to_numpy().astype(np.int32), return_inverse=True)
+    order = np.lexsort((rows["offset"], rows["partition"]))
+    last = np.zeros(len(accounts), dtype=np.int64)
+    last[of[order]] = order
+    totals = np.bincount(of, weights=rows["amountToWithDraw"].to_numpy())
+    return rows.iloc[last][["name", "partition", "offset"]].assign(accountNumber=accounts, amountToWithDraw=totals)
+
+
+def _packed(table: pd.DataFrame | pa.RecordBatch) -> bytes:
+    import pyarrow as pa
+
+    batch = pa.RecordBatch.from_pandas(table, preserve_index=False) if isinstance(table, pd.DataFrame) else table
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, batch.schema) as writer:
+        writer.write_batch(batch)
+    return out.getvalue().to_pybytes()
+
+
+def _unpacked(data: bytes) -> pd.DataFrame:
+    import pyarrow as pa
+
+    return pa.ipc.open_stream(bytes(data)).read_pandas()
+
+
+def _packed_by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each part's records in a batch: a stateful step is handed its rows one at a time."""
+    import pyarrow as pa
+
+    for batch in batches:
+        parts, of = np.unique(batch.column("part").to_numpy(), return_inverse=True)
+        packed = [_packed(batch.take(pa.array(np.flatnonzero(of == i)))) for i in range(len(parts))]
+        yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), pa.array(packed, pa.binary())], names=["part", "records"])
+
+
 def start_wall_clock_windows(
     spark: SparkSession,
     source: QueueEndpoint,
@@ -125,26 +199,42 @@ def start_wall_clock_windows(
     """
     ship_package(spark)
     target = output or output_endpoint(path=os.path.join(work_dir, "output"))
-    decoded = decode_messages(message_stream(spark, source, work_dir, starting).dropDuplicates(RECORD_ID))
+    records = message_stream(spark, source, work_dir, starting).withColumns(
+        {
+            "block": F.concat_ws("/", "topic", "partition", F.floor(F.col("offset") / BLOCK)),
+            "place": F.pmod("offset", F.lit(BLOCK)),
+        }
+    )
+    part = F.pmod(F.xxhash64("block"), F.lit(state_partitions))
+    # Dealt out before decoding, which then has as many tasks however few files there are.
+    decoded = decode_messages(records.withColumn("part", part).repartition(state_partitions, "part"))
     if strict:
         decoded = require_valid(decoded)
     rows = decoded.where(F.col("outcome") != F.lit(SKIPPED_NULL)).select(
-        F.pmod(F.xxhash64("partition", "offset"), F.lit(state_partitions)).alias("part"),
+        "part",
+        "block",
+        "place",
         "accountNumber",
         "name",
         "amountToWithDraw",
-        F.when(F.col("outcome") != F.lit(ACCEPTED), F.col("outcome")).alias("reason"),
-        *[c for c in QUARANTINE_COLUMNS if c not in ("value", "reason")],
+        "topic",
+        "partition",
+        "offset",
+        F.unix_micros("timestamp").alias("sent_us"),
         F.when(F.col("outcome") != F.lit(ACCEPTED), F.col("value")).alias("value"),
+        F.when(F.col("outcome") != F.lit(ACCEPTED), F.col("outcome")).alias("reason"),
     )
     window_ms = int(window_seconds * 1000)
-    fired = rows.groupBy("part").transformWithState(OpenWindows(window_ms), _FIRED, "append", "processingTime")
+    schema = ", ".join(f"{name} {kind}" for name, kind in _FIRED.items())
+    packed = rows.mapInArrow(_packed_by_part, "part long, records binary")
+    fired = packed.groupBy("part").transformWithStateInPandas(OpenWindows(window_ms), schema, "append", "processingTime")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         summaries = (
-            batch.where("start_ms is not null")
+            batch.where("reason is null")
             .groupBy("start_ms", "accountNumber")
-            .agg(F.sum("amountToWithDraw").alias("amountToWithDraw"), F.max_by("name", F.struct("read_ms", "partition", "offset")).alias("name"))
+            # A total that is not a number comes out of pandas as null.
+            .agg(F.sum(F.coalesce("amountToWithDraw", F.lit(float("nan")))).alias("amountToWithDraw"), F.max_by("name", F.struct("read_ms", "partition", "offset")).alias("name"))
             .select(
                 F.timestamp_millis("start_ms").alias("window_start"),
                 F.timestamp_millis(F.col("start_ms") + window_ms).alias("window_end"),
@@ -163,7 +253,7 @@ def start_wall_clock_windows(
                 write_batch_once(records, os.path.join(target.path, part))
             else:
                 write_queue(records, target)
-        rejected = batch.where("reason is not null").select(*QUARANTINE_COLUMNS)
+        rejected = batch.where("reason is not null").withColumn("timestamp", F.timestamp_micros("sent_us")).select(*QUARANTINE_COLUMNS)
         if not rejected.isEmpty():
             write_batch_once(rejected, os.path.join(work_dir, "quarantine", part))
 
